@@ -52,6 +52,8 @@ VARIABLE_FIELDS = [
     "highest_grade_var", "highest_level_var", "literacy_var", "urban_rural_var",
     "wealth_quintile_var", "ethnicity_var", "disability_var",
 ]
+# Catalog fields holding the value codes of flags.
+CODE_FIELDS = ["school_attendance_value_yes", "literacy_value_literate", "urban_value"]
 # Columns that never hold a survey variable.
 _NOT_VARIABLES = {"source_file"}
 
@@ -81,60 +83,94 @@ def survey_settings(raw_catalog: DataFrame) -> Settings:
     return Settings(table, names)
 
 
+def _available(frame_columns: list[str], layout: str) -> dict[str, Column]:
+    """Layout columns that may hold a variable, each with the catalog-side condition it exists under."""
+    out = {c.lower(): F.lit(True) for c in frame_columns if c not in _NOT_VARIABLES}
+    if layout == "coded":
+        for c in RECODE_COLUMNS:
+            out[c] = F.col("family") == "ghs"
+    return out
+
+
+def _branches(settings: Settings, frame_columns: list[str], layout: str, field: str) -> list[str]:
+    """Layout columns some survey names in ``field``, in a fixed order."""
+    available = _available(frame_columns, layout)
+    return [n for n in sorted(settings.names[field]) if n in available]
+
+
+def _survey_side(settings: Settings, frame_columns: list[str], layout: str) -> DataFrame:
+    """Per survey of ``layout``: its join key, codes and, per concept, the index of its column.
+
+    The choice of column is made here, once per survey, so person rows only
+    compare small integers. ``_ready`` tells whether every required variable
+    exists, ``_supported`` whether the survey's family has a recode set.
+    """
+    cfg = settings.table.filter(F.col("layout") == layout)
+    available = _available(frame_columns, layout)
+    index = {}
+    for field in VARIABLE_FIELDS:
+        expr = None
+        for i, name in enumerate(_branches(settings, frame_columns, layout, field), 1):
+            cond = (F.lower(F.col(field)) == F.lit(name)) & available[name]
+            expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
+        index[field] = (expr if expr is not None else F.lit(None)).cast("int")
+    ready = F.lit(True)
+    for field in REQUIRED_CONCEPTS:
+        ready = ready & index[field].isNotNull()
+    supported = ~F.coalesce(F.col("family").isin(UNSUPPORTED_FAMILIES), F.lit(False))
+    return cfg.select(
+        F.col("source_file").alias("_cfg_source"), F.col("survey_id").alias("_cfg_survey"),
+        F.col("line_no").alias("_cfg_line"),
+        F.coalesce(F.col("family") == "ghs", F.lit(False)).alias("_cfg_ghs"),
+        *[F.col(c).alias("_code_" + c) for c in CODE_FIELDS],
+        *[index[f].alias("_ix_" + f) for f in VARIABLE_FIELDS],
+        ready.alias("_ready"), supported.alias("_supported"))
+
+
 def _join_settings(frame: DataFrame, settings: Settings, layout: str,
                    require: bool = True, drop_unsupported: bool = True) -> DataFrame:
     """Person rows of ``layout`` joined to their survey's settings.
 
     Surveys of an unsupported family are dropped, and with ``require`` also
-    surveys lacking a required variable. The check runs on the catalog side,
+    surveys lacking a required variable. Both checks run on the catalog side,
     before the join.
     """
-    cfg = settings.table.filter(F.col("layout") == layout)
-    columns = _available(frame.columns, layout, "")
-    ready = F.lit(True)
+    side = _survey_side(settings, frame.columns, layout)
     if drop_unsupported:
-        ready = ~F.coalesce(F.col("family").isin(UNSUPPORTED_FAMILIES), F.lit(False))
-    for field in REQUIRED_CONCEPTS if require else []:
-        ready = ready & _has_variable(field, settings, columns, "")
-    cfg = cfg.filter(ready)
-    cfg = cfg.select(F.col("source_file").alias("_cfg_source"),
-                     F.struct(*[F.col(c) for c in cfg.columns]).alias("_cfg"))
+        side = side.filter(F.col("_supported"))
+    if require:
+        side = side.filter(F.col("_ready"))
+    side = side.drop("_ready", "_supported")
     # One row per valid survey: bounded by the catalog size checked in survey_settings.
-    joined = frame.join(F.broadcast(cfg), frame["source_file"] == cfg["_cfg_source"])
+    joined = frame.join(F.broadcast(side), frame["source_file"] == side["_cfg_source"])
     return joined.drop("_cfg_source")
 
 
-def _available(frame_columns: list[str], layout: str, prefix: str = "_cfg.") -> dict[str, Column]:
-    """Layout columns that may hold a variable, each with the condition it exists under."""
-    out = {c.lower(): F.lit(True) for c in frame_columns if c not in _NOT_VARIABLES}
-    if layout == "coded":
-        is_ghs = F.col(prefix + "family") == "ghs"
-        for c in RECODE_COLUMNS:
-            out[c] = is_ghs
-    return out
-
-
 def _recodes(frame: DataFrame, settings: Settings, households: DataFrame | None) -> DataFrame:
     """Add the ghs family's recode columns (null for other surveys)."""
-    is_ghs = F.col("_cfg.family") == "ghs"
+    is_ghs = F.col("_cfg_ghs")
     sources = {"attend_recode": ("edu_attend", recode_attendance),
                "grade_recode": ("education", recode_grade),
                "urban_recode": ("geotype", recode_urban),
                "disability_recode": ("disab", recode_disability)}
     lower = {c.lower(): c for c in frame.columns}
-    for out, (src, fn) in sources.items():
-        value = fn(F.col(lower[src])) if src in lower else F.lit(None)
-        frame = frame.withColumn(out, F.when(is_ghs, value).cast("int"))
+    types = {f.name.lower(): f.dataType for f in frame.schema.fields}
+    recoded = [F.when(is_ghs, fn(F.col(lower[src]), types[src]) if src in lower else F.lit(None))
+               .cast("int").alias(out) for out, (src, fn) in sources.items()]
+    frame = frame.select("*", *recoded)
     used = any("wealth_q" in settings.names[f] for f in VARIABLE_FIELDS)
     if households is not None and used and "uqnr" in lower:
         hq = household_quintiles(households).select(
-            F.col("source_file").alias("_hh_source"), F.col("uqnr").alias("_hh_uqnr"), "wealth_q")
+            F.col("source_file").alias("_hh_source"), F.col("uqnr").alias("_hh_uqnr"),
+            F.col("wealth_q").alias("_hh_wealth_q"))
         frame = frame.withColumn("_hh_key", F.when(is_ghs, household_source(F.col("source_file"))))
         on = (frame["_hh_key"] == hq["_hh_source"]) & (frame[lower["uqnr"]] == hq["_hh_uqnr"])
-        frame = frame.join(hq, on, "left").drop("_hh_key", "_hh_source", "_hh_uqnr")
+        frame = (frame.join(hq, on, "left")
+                 .withColumn("wealth_q", F.col("_hh_wealth_q").cast("int"))
+                 .drop("_hh_key", "_hh_source", "_hh_uqnr", "_hh_wealth_q"))
     else:
         frame = frame.withColumn("wealth_q", F.lit(None).cast("int"))
-    return frame.withColumn("wealth_q", F.when(is_ghs, F.col("wealth_q")).cast("int"))
+    return frame
 
 
 def prepared_rows(tables: SurveyTables, settings: Settings, layout: str,
@@ -142,48 +178,31 @@ def prepared_rows(tables: SurveyTables, settings: Settings, layout: str,
     """Person rows of one layout, joined to their settings, recodes added.
 
     Rows of surveys in an unsupported family are dropped, and with ``require``
-    rows of surveys lacking a required variable. Returns the frame and the
-    variable columns available in it, each with its existence condition.
+    rows of surveys lacking a required variable. Returns the frame and, per
+    catalog field, the ordered (column name, type) branches its index selects.
     """
     frame = tables.persons if layout == "coded" else tables.roster
-    available = _available(frame.columns, layout)
     dtypes = {f.name.lower(): f.dataType for f in frame.schema.fields}
     for c in RECODE_COLUMNS:
         dtypes.setdefault(c, T.IntegerType())
+    branches = {f: [(n, dtypes[n]) for n in _branches(settings, frame.columns, layout, f)]
+                for f in VARIABLE_FIELDS}
     rows = _join_settings(frame, settings, layout, require, drop_unsupported)
     if layout == "coded":
         rows = _recodes(rows, settings, tables.households)
-    columns = {name: (cond, dtypes[name]) for name, cond in available.items()}
-    return rows, columns
+    return rows, branches
 
 
-def _resolve(field: str, settings: Settings, columns: dict, convert) -> Column:
+def _resolve(field: str, branches: dict, convert) -> Column:
     """The value of the variable a survey names in ``field``, converted; null if absent."""
-    var = F.lower(F.col("_cfg." + field))
+    ix = F.col("_ix_" + field)
     expr = None
-    for name in sorted(settings.names[field]):
-        if name not in columns:
-            continue
-        cond, dtype = columns[name]
-        branch_cond = (var == F.lit(name)) & cond
+    for i, (name, dtype) in enumerate(branches[field], 1):
         value = convert(F.col(name), dtype)
-        expr = F.when(branch_cond, value) if expr is None else expr.when(branch_cond, value)
+        expr = F.when(ix == i, value) if expr is None else expr.when(ix == i, value)
     return expr if expr is not None else F.lit(None)
 
 
-def _has_variable(field: str, settings: Settings, columns: dict, prefix: str = "_cfg.") -> Column:
-    var = F.lower(F.col(prefix + field))
-    conds = [(var == F.lit(n)) & _cond(columns[n]) for n in sorted(settings.names[field]) if n in columns]
-    out = F.lit(False)
-    for c in conds:
-        out = out | c
-    return F.coalesce(out, F.lit(False))
-
-
-def _cond(entry) -> Column:
-    return entry[0] if isinstance(entry, tuple) else entry
-
-
 def _flag(number: Column, code: Column) -> Column:
     """1 when the value equals the code, 0 for any other value, null for a missing value."""
     return F.when(number.isNotNull(), F.coalesce(number == code, F.lit(False)).cast("tinyint"))
@@ -191,33 +210,51 @@ def _flag(number: Column, code: Column) -> Column:
 
 def _canonical_layout(tables: SurveyTables, settings: Settings, layout: str,
                       drop_unsupported: bool = True) -> DataFrame:
-    rows, columns = prepared_rows(tables, settings, layout, True, drop_unsupported)
+    rows, branches = prepared_rows(tables, settings, layout, True, drop_unsupported)
 
     def num(field):
-        return _resolve(field, settings, columns, lambda c, t: as_number(c, t))
+        return _resolve(field, branches, as_number)
 
     def text(field):
-        return _resolve(field, settings, columns, lambda c, t: as_text(c, t))
-
-    wealth = num("wealth_quintile_var")
+        return _resolve(field, branches, as_text)
+
+    # Step 1: resolve each survey's variable once per concept. Step 2 derives
+    # the canonical values from those columns; the resolved values are used
+    # several times there, so the optimizer keeps the two projections apart
+    # and each stays small enough for whole-stage code generation.
+    numbers = ["age_var", "sex_var", "weight_var", "school_attendance_var", "highest_grade_var",
+               "highest_level_var", "literacy_var", "urban_rural_var", "wealth_quintile_var",
+               "disability_var"]
+    texts = ["strata_var", "psu_var", "ethnicity_var"]
+    resolved = rows.select(
+        F.col("_cfg_survey").alias("survey_id"),
+        F.col(LAYOUT_KEYS[layout]).cast("bigint").alias("person_key"),
+        *[F.col("_code_" + c) for c in CODE_FIELDS],
+        *[num(f).alias("_n_" + f) for f in numbers],
+        *[text(f).alias("_t_" + f) for f in texts])
+
+    def n(field):
+        return F.col("_n_" + field)
+
+    wealth = n("wealth_quintile_var")
     values = {
-        "survey_id": F.col("_cfg.survey_id"),
-        "person_key": F.col(LAYOUT_KEYS[layout]).cast("bigint"),
-        "_age": as_integer(num("age_var"), "smallint"),
-        "_sex": as_integer(num("sex_var"), "tinyint"),
-        "_weight": num("weight_var").cast("double"),
-        "_strata": text("strata_var"),
-        "_psu": text("psu_var"),
-        "_attending": _flag(num("school_attendance_var"), F.col("_cfg.school_attendance_value_yes")),
-        "_highest_grade": as_integer(num("highest_grade_var"), "smallint"),
-        "_highest_level": as_integer(num("highest_level_var"), "tinyint"),
-        "_literate": _flag(num("literacy_var"), F.col("_cfg.literacy_value_literate")),
-        "_urban": _flag(num("urban_rural_var"), F.col("_cfg.urban_value")),
+        "survey_id": F.col("survey_id"),
+        "person_key": F.col("person_key"),
+        "_age": as_integer(n("age_var"), "smallint"),
+        "_sex": as_integer(n("sex_var"), "tinyint"),
+        "_weight": n("weight_var").cast("double"),
+        "_strata": F.col("_t_strata_var"),
+        "_psu": F.col("_t_psu_var"),
+        "_attending": _flag(n("school_attendance_var"), F.col("_code_school_attendance_value_yes")),
+        "_highest_grade": as_integer(n("highest_grade_var"), "smallint"),
+        "_highest_level": as_integer(n("highest_level_var"), "tinyint"),
+        "_literate": _flag(n("literacy_var"), F.col("_code_literacy_value_literate")),
+        "_urban": _flag(n("urban_rural_var"), F.col("_code_urban_value")),
         "_wealth": F.when(wealth.between(1, 5) & (wealth == F.floor(wealth)), wealth.cast("tinyint")),
-        "_ethnicity": text("ethnicity_var"),
-        "_disability": _flag(num("disability_var"), F.lit(1)),
+        "_ethnicity": F.col("_t_ethnicity_var"),
+        "_disability": _flag(n("disability_var"), F.lit(1)),
     }
-    return rows.select(*[values[c].cast(t).alias(c) for c, t in CANONICAL_SCHEMA])
+    return resolved.select(*[values[c].cast(t).alias(c) for c, t in CANONICAL_SCHEMA])
 
 
 def sex_coding(canonical: DataFrame) -> DataFrame:
@@ -271,20 +308,14 @@ def survey_readiness(tables: SurveyTables, settings: Settings | None = None) ->
     for layout, frame in (("coded", tables.persons), ("text", tables.roster)):
         n_cols = len([c for c in frame.columns if c not in _NOT_VARIABLES])
         counts = frame.groupBy("source_file").agg(F.count("*").alias("n_rows"))
-        cfg = settings.table.filter(F.col("layout") == layout)
-        cfg = cfg.select(F.struct(*[F.col(c) for c in cfg.columns]).alias("_cfg"),
-                         F.col("source_file").alias("_src"))
-        joined = cfg.join(counts, cfg["_src"] == counts["source_file"], "left")
-        columns = _available(frame.columns, layout)
-        ready = F.lit(True)
-        for field in REQUIRED_CONCEPTS:
-            ready = ready & _has_variable(field, settings, columns)
+        side = _survey_side(settings, frame.columns, layout)
+        # Counts hold one row per source file.
+        joined = side.join(counts, side["_cfg_source"] == counts["source_file"], "left")
         status = (F.when(F.col("n_rows").isNull(), "missing_source")
-                  .when(F.coalesce(F.col("_cfg.family").isin(UNSUPPORTED_FAMILIES), F.lit(False)),
-                        "unsupported_family")
-                  .when(~ready, "missing_variable").otherwise("ok"))
-        parts.append(joined.select(F.col("_cfg.line_no").alias("line_no"),
-                                   F.col("_cfg.survey_id").alias("survey_id"), status.alias("status"),
+                  .when(~F.col("_supported"), "unsupported_family")
+                  .when(~F.col("_ready"), "missing_variable").otherwise("ok"))
+        parts.append(joined.select(F.col("_cfg_line").alias("line_no"),
+                                   F.col("_cfg_survey").alias("survey_id"), status.alias("status"),
                                    F.col("n_rows"), F.lit(n_cols).alias("n_cols")))
     no_reader = (settings.table.filter(F.col("layout").isNull())
                  .select("line_no", "survey_id", F.lit("bad_format").alias("status"),

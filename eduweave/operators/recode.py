@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eduweave.functions.numeric import as_integer, as_number
 
@@ -32,24 +33,24 @@ def survey_family(survey_name: Column) -> Column:
     return expr
 
 
-def recode_attendance(edu_attend: Column) -> Column:
+def recode_attendance(edu_attend: Column, dtype: T.DataType | None = None) -> Column:
     """1 yes -> 1; 2 no and 3 other -> 0; anything else (8, 9, null) -> null."""
-    x = as_number(edu_attend)
+    x = as_number(edu_attend, dtype)
     return F.when(x == 1, F.lit(1)).when(x.isin(2, 3), F.lit(0)).cast("int")
 
 
-def recode_grade(education: Column) -> Column:
+def recode_grade(education: Column, dtype: T.DataType | None = None) -> Column:
     """Completed grade: 0-12 unchanged, 13-29 (post-school) -> 12, anything else -> null."""
-    x = as_integer(as_number(education), "int")
+    x = as_integer(as_number(education, dtype), "int")
     return F.when(x.between(0, 12), x).when(x.between(13, 29), F.lit(12)).cast("int")
 
 
-def recode_urban(geotype: Column) -> Column:
+def recode_urban(geotype: Column, dtype: T.DataType | None = None) -> Column:
     """Settlement type 1 (urban) -> 1, any other non-null value -> 0."""
-    x = as_number(geotype)
+    x = as_number(geotype, dtype)
     return F.when(x.isNotNull(), (x == 1).cast("int"))
 
 
-def recode_disability(disab: Column) -> Column:
+def recode_disability(disab: Column, dtype: T.DataType | None = None) -> Column:
     """The disability answer as a number; null stays null."""
-    return as_integer(as_number(disab), "int")
+    return as_integer(as_number(disab, dtype), "int")

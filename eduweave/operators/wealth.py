@@ -24,9 +24,10 @@ ASSET_COLUMNS = [
 N_QUINTILES = 5
 
 
-def asset_score_expr(columns: list[str]) -> Column:
+def asset_score_expr(columns: list[str], types: dict | None = None) -> Column:
     """Number of asset columns equal to 1; other codes and nulls count 0."""
-    terms = [F.when(as_number(F.col(c)) == 1, 1).otherwise(0) for c in columns]
+    types = types or {}
+    terms = [F.when(as_number(F.col(c), types.get(c)) == 1, 1).otherwise(0) for c in columns]
     if not terms:
         return F.lit(None).cast("int")
     total = terms[0]
@@ -38,7 +39,8 @@ def asset_score_expr(columns: list[str]) -> Column:
 def asset_score(households: DataFrame) -> DataFrame:
     """Households with ``asset_score``: how many of the asset questions present answer 1."""
     present = [c for c in ASSET_COLUMNS if c in households.columns]
-    return households.withColumn("asset_score", asset_score_expr(present))
+    types = {f.name: f.dataType for f in households.schema.fields}
+    return households.withColumn("asset_score", asset_score_expr(present, types))
 
 
 def quintile_of_rank(rank_below: Column, n: Column) -> Column:

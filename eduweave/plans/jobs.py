@@ -158,7 +158,7 @@ def preprocess_survey(spark: SparkSession, folder: str) -> DataFrame:
     s = survey_settings(t.catalog)
     coded, _ = prepared_rows(t, s, "coded", require=False)
     text, _ = prepared_rows(t, s, "text", require=False)
-    out_cols = [F.col("_cfg.survey_id").alias("survey_id")]
+    out_cols = [F.col("_cfg_survey").alias("survey_id")]
     coded = coded.select(*out_cols, F.col("person_uid").cast("long").alias("person_key"),
                          *[F.col(c).cast("int") for c in RECODE_COLUMNS])
     text = text.select(*out_cols, F.col("resp_id").cast("long").alias("person_key"),
@@ -169,25 +169,25 @@ def preprocess_survey(spark: SparkSession, folder: str) -> DataFrame:
 def recode_attendance_job(spark: SparkSession, folder: str) -> DataFrame:
     """Attendance answer recoded to yes/no/missing."""
     p = _tables(spark, folder).persons
-    return p.select("person_uid", "edu_attend", recode_attendance(F.col("edu_attend")).alias("attend_recode"))
+    return p.select("person_uid", "edu_attend", recode_attendance(F.col("edu_attend"), p.schema["edu_attend"].dataType).alias("attend_recode"))
 
 
 def recode_grade_job(spark: SparkSession, folder: str) -> DataFrame:
     """Highest education mapped to the completed grade."""
     p = _tables(spark, folder).persons
-    return p.select("person_uid", "education", recode_grade(F.col("education")).alias("grade_recode"))
+    return p.select("person_uid", "education", recode_grade(F.col("education"), p.schema["education"].dataType).alias("grade_recode"))
 
 
 def recode_urban_job(spark: SparkSession, folder: str) -> DataFrame:
     """Settlement type recoded to urban or not."""
     p = _tables(spark, folder).persons
-    return p.select("person_uid", "geotype", recode_urban(F.col("geotype")).alias("urban_recode"))
+    return p.select("person_uid", "geotype", recode_urban(F.col("geotype"), p.schema["geotype"].dataType).alias("urban_recode"))
 
 
 def recode_disability_job(spark: SparkSession, folder: str) -> DataFrame:
     """Disability answer as a number."""
     p = _tables(spark, folder).persons
-    return p.select("person_uid", "disab", recode_disability(F.col("disab")).alias("disability_recode"))
+    return p.select("person_uid", "disab", recode_disability(F.col("disab"), p.schema["disab"].dataType).alias("disability_recode"))
 
 
 def asset_score_job(spark: SparkSession, folder: str) -> DataFrame:
