@@ -211,7 +211,8 @@ numbers AS (
         CASE WHEN isnan(TRY_CAST(trim(lit_t) AS DOUBLE)) THEN NULL ELSE TRY_CAST(trim(lit_t) AS DOUBLE) END AS lit_n,
         CASE WHEN isnan(TRY_CAST(trim(urban_t) AS DOUBLE)) THEN NULL ELSE TRY_CAST(trim(urban_t) AS DOUBLE) END AS urban_n,
         CASE WHEN isnan(TRY_CAST(trim(wealth_t) AS DOUBLE)) THEN NULL ELSE TRY_CAST(trim(wealth_t) AS DOUBLE) END AS wealth_n,
-        CASE WHEN isnan(TRY_CAST(trim(dis_t) AS DOUBLE)) THEN NULL ELSE TRY_CAST(trim(dis_t) AS DOUBLE) END AS dis_n
+        CASE WHEN isnan(TRY_CAST(trim(dis_t) AS DOUBLE)) THEN NULL ELSE TRY_CAST(trim(dis_t) AS DOUBLE) END AS dis_n,
+        CASE WHEN isnan(TRY_CAST(trim(level_t) AS DOUBLE)) THEN NULL ELSE TRY_CAST(trim(level_t) AS DOUBLE) END AS level_n
     FROM wide w JOIN surveys s ON s.survey_id = w.survey_id
 ),
 raw_persons AS (
@@ -224,7 +225,8 @@ raw_persons AS (
         CASE WHEN lit_n IS NOT NULL THEN CASE WHEN lit_n = lit_code THEN 1 ELSE 0 END END AS _literate,
         CASE WHEN urban_n IS NOT NULL THEN CASE WHEN urban_n = urban_code THEN 1 ELSE 0 END END AS _urban,
         CASE WHEN wealth_n BETWEEN 1 AND 5 AND wealth_n = floor(wealth_n) THEN CAST(wealth_n AS TINYINT) END AS _wealth,
-        eth_t AS _ethnicity,
+        eth_t AS _ethnicity, strata_t AS _strata, psu_t AS _psu,
+        CASE WHEN level_n = floor(level_n) AND level_n BETWEEN -128 AND 127 THEN CAST(level_n AS TINYINT) END AS _highest_level,
         CASE WHEN dis_n IS NOT NULL THEN CASE WHEN dis_n = 1 THEN 1 ELSE 0 END END AS _disability
     FROM numbers
 ),
