@@ -1,0 +1,125 @@
+"""Labelled Stata files read as raw codes, as a distributed ingest job.
+
+Stata's format has no Spark reader, so files are listed with the
+``binaryFile`` source and decoded by ``mapInPandas`` on the executors, in
+chunks, with pandas' Stata reader and labels left unapplied. Strings are
+decoded with the file's own encoding, then latin-1, then cp1252. Work is
+parallel across files (a file is read by one task), so large deliveries should
+be ingested once to Parquet and queried there.
+"""
+
+from __future__ import annotations
+
+import io
+from collections.abc import Iterator
+
+import pandas as pd
+from pandas.io.stata import StataReader
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+# Encodings tried, in order, after the file's own.
+FALLBACK_ENCODINGS = ["latin-1", "cp1252"]
+CHUNK_ROWS = 50_000
+
+
+class _EncodedReader(StataReader):
+    """A Stata reader decoding strings with a chosen encoding."""
+
+    def __init__(self, *args, encoding: str | None = None, **kwargs):
+        self._forced_encoding = encoding
+        super().__init__(*args, **kwargs)
+
+    def _set_encoding(self) -> None:
+        super()._set_encoding()
+        if self._forced_encoding:
+            self._encoding = self._forced_encoding
+
+
+def _chunks(content: bytes, columns: list[str] | None) -> Iterator[pd.DataFrame]:
+    """Chunks of one file's rows, trying encodings until one decodes every string."""
+    last_error = None
+    for encoding in [None] + FALLBACK_ENCODINGS:
+        try:
+            with _EncodedReader(io.BytesIO(content), encoding=encoding, convert_categoricals=False,
+                                convert_dates=True, columns=columns, chunksize=CHUNK_ROWS) as reader:
+                frames = [chunk for chunk in reader]
+            yield from frames
+            return
+        except UnicodeDecodeError as err:
+            last_error = err
+    raise last_error
+
+
+def _source_name(path: str, root_prefix: str | None) -> str:
+    """A file's source name: its path below the root; parts inside a folder named
+    like a ``.dta`` file belong to that folder."""
+    text = path[len("file:"):] if path.startswith("file:") else path
+    if root_prefix and text.startswith(root_prefix):
+        text = text[len(root_prefix):].lstrip("/")
+    parent = text.rsplit("/", 1)[0] if "/" in text else ""
+    return parent if parent.lower().endswith(".dta") else text
+
+
+def list_stata_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``.dta`` file below ``path`` with its bytes."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.dta")
+            .option("recursiveFileLookup", True).load(path))
+
+
+def scan_stata(spark: SparkSession, path: str, schema: T.StructType, columns: list[str] | None = None,
+               source_of=None) -> DataFrame:
+    """Rows of every Stata file below ``path`` as raw codes, with ``source_file``.
+
+    ``schema`` gives the output columns (``source_file`` first is added when
+    missing); values are cast to it. ``source_of`` maps a file path to its
+    ``source_file`` value (default: the path relative to ``path``).
+    """
+    root = path[len("file:"):] if path.startswith("file:") else path
+    fields = [f for f in schema.fields if f.name != "source_file"]
+    if columns:
+        fields = [f for f in fields if f.name in columns]
+    out_schema = T.StructType([T.StructField("source_file", T.StringType())] + fields)
+    names = [f.name for f in fields]
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file_path, content in zip(batch["path"], batch["content"]):
+                source = source_of(file_path) if source_of else _source_name(file_path, root)
+                for chunk in _chunks(bytes(content), None):
+                    chunk.columns = [c.strip().lower() for c in chunk.columns]
+                    frame = pd.DataFrame({n: chunk[n] if n in chunk.columns else None for n in names})
+                    frame.insert(0, "source_file", source)
+                    yield frame
+
+    files = list_stata_files(spark, path).select("path", "content")
+    return files.mapInPandas(decode, out_schema)
+
+
+def stata_codebook(spark: SparkSession, path: str, source_of=None) -> DataFrame:
+    """Variable and value labels of every Stata file below ``path`` (one row per variable)."""
+    root = path[len("file:"):] if path.startswith("file:") else path
+    schema = T.StructType([
+        T.StructField("source_file", T.StringType()), T.StructField("variable", T.StringType()),
+        T.StructField("label", T.StringType()),
+        T.StructField("value_labels", T.ArrayType(T.StructType([
+            T.StructField("code", T.LongType()), T.StructField("label", T.StringType())])))])
+
+    def labels(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for file_path, content in zip(batch["path"], batch["content"]):
+                source = source_of(file_path) if source_of else _source_name(file_path, root)
+                with StataReader(io.BytesIO(bytes(content))) as reader:
+                    var_labels = reader.variable_labels()
+                    value_labels = reader.value_labels()
+                    label_names = dict(zip(reader._varlist, reader._lbllist))
+                for var, text in var_labels.items():
+                    vl = value_labels.get(label_names.get(var) or "", None)
+                    rows.append({"source_file": source, "variable": var.strip().lower(),
+                                 "label": text or None,
+                                 "value_labels": None if not vl else
+                                 [{"code": int(k), "label": v} for k, v in sorted(vl.items())]})
+            yield pd.DataFrame(rows, columns=["source_file", "variable", "label", "value_labels"])
+
+    return list_stata_files(spark, path).select("path", "content").mapInPandas(labels, schema)
