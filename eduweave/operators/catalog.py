@@ -87,6 +87,34 @@ def normalized_format(col: Column) -> Column:
     return F.lower(F.regexp_replace(F.trim(col), r"\.", ""))
 
 
+def _typed(f: str) -> Column:
+    """The typed value of a trimmed cell."""
+    if f in INTEGER_DEFAULTS:
+        default = INTEGER_DEFAULTS[f]
+        parsed = _parse_int(f)
+        return (F.when(F.col(f).isNull(), F.lit(default).cast("int")).otherwise(parsed)
+                if default is not None else parsed)
+    if f == "country_iso3":
+        return F.upper(F.col(f))
+    if f == "indicators":
+        parts = F.transform(F.split(F.coalesce(F.col(f), F.lit("")), ","),
+                            lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
+        return F.array_distinct(F.filter(parts, lambda x: x != ""))
+    if f == "notes":
+        return F.coalesce(F.col(f), F.lit(""))
+    return F.col(f)
+
+
+def _parsed(raw: DataFrame) -> DataFrame:
+    """Typed settings plus the trimmed cells they came from (``raw_<field>``), in one projection."""
+    cells = _cells(raw)
+    survey_id = F.concat(_typed("country_iso3"), F.lit("_"), _typed("survey_year").cast("string"),
+                         F.lit("_"), F.col("survey_name"))
+    return cells.select("line_no", survey_id.alias("survey_id"),
+                        *[_typed(f).alias(f) for f in CATALOG_FIELDS],
+                        *[F.col(f).alias("raw_" + f) for f in CATALOG_FIELDS])
+
+
 def catalog_load(raw: DataFrame) -> DataFrame:
     """Typed survey settings, one row per catalog line that is not a comment or blank.
 
@@ -96,42 +124,14 @@ def catalog_load(raw: DataFrame) -> DataFrame:
     ``survey_id`` is ``ISO3_year_name``. Validity is left to
     :func:`catalog_validate`.
     """
-    cells = _cells(raw)
-    typed = {}
-    for f in CATALOG_FIELDS:
-        if f in INTEGER_DEFAULTS:
-            default = INTEGER_DEFAULTS[f]
-            parsed = _parse_int(f)
-            typed[f] = (F.when(F.col(f).isNull(), F.lit(default).cast("int")).otherwise(parsed)
-                        if default is not None else parsed)
-        elif f == "country_iso3":
-            typed[f] = F.upper(F.col(f))
-        elif f == "indicators":
-            parts = F.transform(F.split(F.coalesce(F.col(f), F.lit("")), ","),
-                                lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
-            typed[f] = F.array_distinct(F.filter(parts, lambda x: x != ""))
-        elif f == "notes":
-            typed[f] = F.coalesce(F.col(f), F.lit(""))
-        else:
-            typed[f] = F.col(f)
-    out = cells.select("line_no", *[typed[f].alias(f) for f in CATALOG_FIELDS])
-    survey_id = F.concat(F.col("country_iso3"), F.lit("_"), F.col("survey_year").cast("string"),
-                         F.lit("_"), F.col("survey_name"))
-    return out.select("line_no", survey_id.alias("survey_id"), *CATALOG_FIELDS)
+    return _parsed(raw).select("line_no", "survey_id", *CATALOG_FIELDS)
 
 
-def catalog_validate(raw: DataFrame) -> DataFrame:
-    """Every rule every catalog line breaks, all lines at once.
-
-    Codes: MISSING_FIELD, BAD_INTEGER, BAD_ISO3, BAD_FORMAT,
-    UNKNOWN_INDICATOR, LITERACY_CONFIG and DUPLICATE_SURVEY; ``field`` names
-    the offending field. A line with no row is valid.
-    """
-    cells = _cells(raw).select("line_no", *[F.col(f).alias("raw_" + f) for f in CATALOG_FIELDS])
-    typed = catalog_load(raw)
-    both = typed.join(cells, "line_no")
+def _with_violations(raw: DataFrame) -> DataFrame:
+    """Parsed lines with ``_violations``: the (code, field) of every rule the line breaks."""
+    parsed = _parsed(raw)
     dup = F.count("*").over(Window.partitionBy("survey_id"))
-    both = both.withColumn("_n_same_id", F.when(F.col("survey_id").isNotNull(), dup))
+    parsed = parsed.withColumn("_n_same_id", F.when(F.col("survey_id").isNotNull(), dup))
 
     def rule(cond: Column, code: str, field: str) -> Column:
         return F.when(cond, F.struct(F.lit(code).alias("code"), F.lit(field).alias("field")))
@@ -151,9 +151,18 @@ def catalog_validate(raw: DataFrame) -> DataFrame:
              "LITERACY_CONFIG", "literacy_value_literate"),
         rule(F.col("_n_same_id") > 1, "DUPLICATE_SURVEY", "survey_id"),
     ]
-    found = both.select("line_no", "survey_id", F.explode(F.array(*rules)).alias("v"))
-    return (found.filter(F.col("v").isNotNull())
-            .select("line_no", "survey_id", F.col("v.code").alias("code"), F.col("v.field").alias("field")))
+    return parsed.withColumn("_violations", F.filter(F.array(*rules), lambda v: v.isNotNull()))
+
+
+def catalog_validate(raw: DataFrame) -> DataFrame:
+    """Every rule every catalog line breaks, all lines at once.
+
+    Codes: MISSING_FIELD, BAD_INTEGER, BAD_ISO3, BAD_FORMAT,
+    UNKNOWN_INDICATOR, LITERACY_CONFIG and DUPLICATE_SURVEY; ``field`` names
+    the offending field. A line with no row is valid.
+    """
+    found = _with_violations(raw).select("line_no", "survey_id", F.explode("_violations").alias("v"))
+    return found.select("line_no", "survey_id", F.col("v.code").alias("code"), F.col("v.field").alias("field"))
 
 
 def valid_catalog(raw: DataFrame) -> DataFrame:
@@ -162,11 +171,10 @@ def valid_catalog(raw: DataFrame) -> DataFrame:
     Adds ``format`` (normalized file format), ``layout`` ('coded' or 'text';
     null for a format with no reader) and ``source_file`` (the trimmed path).
     """
-    bad = catalog_validate(raw).select("line_no").distinct()
-    return (catalog_load(raw).join(bad, "line_no", "left_anti")
-            .withColumn("format", normalized_format(F.col("file_format")))
-            .withColumn("layout", lookup(FORMAT_LAYOUT, F.col("format")))
-            .withColumn("source_file", F.col("file_path")))
+    fmt = normalized_format(F.col("file_format"))
+    return (_with_violations(raw).filter(F.size("_violations") == 0)
+            .select("line_no", "survey_id", *CATALOG_FIELDS, fmt.alias("format"),
+                    lookup(FORMAT_LAYOUT, fmt).alias("layout"), F.col("file_path").alias("source_file")))
 
 
 def catalog_filter(valid: DataFrame, countries: list[str] | None = None,
