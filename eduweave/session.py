@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the engine relies on: adaptive execution re-plans joins and
 # coalesces shuffle partitions at runtime, skew handling splits hot keys, and
@@ -51,26 +51,32 @@ def get_session(master: str | None = None, shuffle_partitions: int | None = None
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only
-    when neither is set, as in a local test run, a private folder is made and
-    registered.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
+    neither is set, a private folder is made for a local session; on a cluster
+    that is an error, since executors would not see each other's files.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eduweave-ckpt-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="eduweave-ckpt-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
     return root
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root (not created)."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder and read back.
+
+    Cuts the lineage: later jobs read the files, whatever executors are lost.
+    """
+    folder = scratch_folder(spark, name)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
