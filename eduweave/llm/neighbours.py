@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from eduweave.session import stored
 
-NEIGHBOURS = 16
-GROUP_NODES = 2048
+NEIGHBOURS = 32
+GROUP_NODES = 4096
 ROUNDS = 2
-BEAM = 48
+BEAM = 128
 ENTRIES = 512
 
 
