@@ -23,7 +23,7 @@ from eduweave.session import stored
 
 NEIGHBOURS = 32
 GROUP_NODES = 4096
-ROUNDS = 2
+ROUNDS = 3
 BEAM = 128
 ENTRIES = 512
 

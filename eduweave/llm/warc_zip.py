@@ -206,7 +206,8 @@ def read_packages(packages: DataFrame, folder: str) -> DataFrame:
                         rows.append(parsed_record(gzip.decompress(file.read(entry["length"]))))
                     yield pd.DataFrame(rows, columns=[field.split()[0] for field in RECORD.split(", ")])
 
-    return packages.select("path").repartition(F.col("path")).mapInPandas(records, RECORD)
+    # One package to a task: their few paths say nothing about the work.
+    return packages.select("path").repartition(max(1, packages.count()), "path").mapInPandas(records, RECORD)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
