@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
 
+# Text that is a decimal number; casts alone also take type suffixes and infinity.
+_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 # Inclusive ranges of the narrow integer types used by the canonical schema.
 _RANGES = {"tinyint": (-128, 127), "smallint": (-32768, 32767), "int": (-2147483648, 2147483647)}
 
@@ -25,7 +28,8 @@ def as_number(col: Column, dtype: T.DataType | None = None) -> Column:
     elif isinstance(dtype, T.BooleanType):
         value = col.cast("int").cast("double")
     else:
-        value = F.trim(col.cast("string")).try_cast("double")
+        text = F.trim(col.cast("string"))
+        value = F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
     return F.nanvl(value, F.lit(None).cast("double"))
 
 

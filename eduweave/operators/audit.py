@@ -176,13 +176,17 @@ def design_standard_errors(canonical: DataFrame, valid: DataFrame,
              .filter(F.col("_cell_w") > 0).withColumn("_ratio", F.col("_cell_wy") / F.col("_cell_w")))
     zed = (psu.join(ratio, cell_key)
            .withColumn("_z", (F.col("_psu_wy") - F.col("_ratio") * F.col("_psu_w")) / F.col("_cell_w")))
+    # PSUs of the design without members in a cell count as zeros.
+    design_psus = (profiles.select("survey_id", "_strata_k", "_psu_k").distinct()
+                   .groupBy("survey_id", "_strata_k").agg(F.count("*").alias("_nh")))
     strata = (zed.groupBy(*cell_key, "_strata_k")
-              .agg(F.count("*").alias("_nh"), F.sum("_z").alias("_sz"), F.sum(F.col("_z") ** 2).alias("_szz")))
+              .agg(F.count("*").alias("_present"), F.sum("_z").alias("_sz"), F.sum(F.col("_z") ** 2).alias("_szz"))
+              .join(design_psus, ["survey_id", "_strata_k"]))
     contrib = F.when(F.col("_nh") > 1, F.col("_nh") / (F.col("_nh") - 1)
                      * (F.col("_szz") - F.col("_sz") ** 2 / F.col("_nh"))).otherwise(F.lit(0.0))
     var = (strata.groupBy(*cell_key)
            .agg(F.sum(contrib).alias("_var"), F.count("*").alias("n_strata"),
-                F.sum("_nh").alias("n_psu")))
+                F.sum("_present").alias("n_psu")))
     se = F.sqrt(F.greatest(F.col("_var"), F.lit(0.0)))
     out = published.join(var.join(ratio.select(*cell_key, "_ratio"), cell_key), cell_key)
     return out.select(*CELL_COLUMNS, F.col("n_strata").cast("long"), F.col("n_psu").cast("long"),

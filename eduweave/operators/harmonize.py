@@ -158,8 +158,7 @@ def _recodes(frame: DataFrame, settings: Settings, households: DataFrame | None)
     recoded = [F.when(is_ghs, fn(F.col(lower[src]), types[src]) if src in lower else F.lit(None))
                .cast("int").alias(out) for out, (src, fn) in sources.items()]
     frame = frame.select("*", *recoded)
-    used = any("wealth_q" in settings.names[f] for f in VARIABLE_FIELDS)
-    if households is not None and used and "uqnr" in lower:
+    if households is not None and "uqnr" in lower:
         hq = household_quintiles(households).select(
             F.col("source_file").alias("_hh_source"), F.col("uqnr").alias("_hh_uqnr"),
             F.col("wealth_q").alias("_hh_wealth_q"))

@@ -21,7 +21,6 @@ from eduweave.functions.labels import (
     SUBGROUP_TYPE,
     SUBGROUP_VALUE,
     WIDE_STEM,
-    WIDE_SUFFIX,
     lookup,
     pair_key,
     position,
@@ -33,8 +32,6 @@ WIDE_META = ["country_code", "country_name", "survey_name", "survey_type", "year
 SCOPE_COLUMNS = ["survey_id", "country_code", "country_name", "survey_name", "survey_type", "year",
                  "indicator_code", "indicator_label", "subgroup_type", "subgroup_value", "value",
                  "n_unweighted", "generated_date", "tool_version"]
-# Largest number of indicator columns a WIDE table may have.
-MAX_WIDE_COLUMNS = 5000
 # Number of equity gaps a methodological note highlights per survey.
 HIGHLIGHTS = 8
 WEALTH_GAP_POINTS = 5.0
@@ -76,54 +73,28 @@ def export_scope(estimates: DataFrame, valid: DataFrame, generated_date: str,
                     F.lit(tool_version).alias("tool_version")))
 
 
-def wide_suffix() -> F.Column:
-    """Column suffix of a subgroup; ethnicities use 'eth_' and their first 8 characters."""
-    eth = F.concat(F.lit("eth_"),
-                   F.lower(F.replace(F.substring(F.col("group_value"), 1, 8), F.lit(" "), F.lit("_"))))
-    mapped = lookup(WIDE_SUFFIX, pair_key(F.col("group"), F.col("group_value")))
-    return F.coalesce(mapped, F.when(F.col("group") == "ethnicity", eth))
-
-
-def wide_cells(estimates: DataFrame) -> DataFrame:
-    """Estimates named by their WIDE column; unmapped indicator-levels and subgroups are dropped."""
-    stem = lookup(WIDE_STEM, pair_key(F.col("indicator"), F.col("level")))
-    return (estimates.withColumn("_column", F.concat_ws("_", stem, wide_suffix()))
-            .filter(stem.isNotNull() & wide_suffix().isNotNull()))
-
-
 def export_wide(estimates: DataFrame, valid: DataFrame, generated_date: str,
-                tool_version: str, columns: list[str] | None = None) -> DataFrame:
+                tool_version: str) -> DataFrame:
     """One row per survey and subgroup, with a percent and a count column per indicator-level.
 
-    Value columns are ``{stem}_{suffix}`` (percent, 2 places) and
-    ``{stem}_{suffix}_n``, sorted by name after the metadata columns. The
-    column list is taken from ``columns`` or from one small distinct over the
-    named cells, and checked against ``MAX_WIDE_COLUMNS``.
+    The columns are the same for all surveys: ``{stem}`` (percent, 2 places)
+    and ``{stem}_n``, in report order after the metadata columns. Every
+    subgroup has a row; indicator-levels without a stem are dropped.
     """
-    cells = wide_cells(_survey_labels(estimates, valid))
-    if columns is None:
-        found = cells.select("_column").distinct().limit(MAX_WIDE_COLUMNS + 1).collect()
-        columns = [r["_column"] for r in found]
-    if len(columns) > MAX_WIDE_COLUMNS:
-        raise ValueError("WIDE export would have more than %d indicator columns" % MAX_WIDE_COLUMNS)
-    columns = sorted(columns)
+    stem = lookup(WIDE_STEM, pair_key(F.col("indicator"), F.col("level")))
+    cells = _survey_labels(estimates, valid).withColumn("_stem", stem).filter(F.col("_stem").isNotNull())
     sub_type, sub_value = _subgroup_columns()
-    keyed = cells.select(
+    values = []
+    for name in WIDE_STEM.values():
+        here = F.col("_stem") == name
+        values += [F.first(F.when(here, round_half_even(F.col("estimate") * 100, 2)), ignorenulls=True).alias(name),
+                   F.first(F.when(here, F.col("n_unweighted")), ignorenulls=True).alias(f"{name}_n")]
+    return (cells.select(
         "survey_id", F.col("country_iso3").alias("country_code"), "country_name", "survey_name",
         "survey_type", F.col("survey_year").alias("year"), sub_type, sub_value,
         F.lit(generated_date).alias("generated_date"), F.lit(tool_version).alias("tool_version"),
-        "group", "group_value", "_column",
-        round_half_even(F.col("estimate") * 100, 2).alias("_pct"), F.col("n_unweighted").alias("_n"))
-    wide = (keyed.groupBy("survey_id", *WIDE_META, "group", "group_value")
-            .pivot("_column", columns)
-            .agg(F.first("_pct").alias("v"), F.first("_n").alias("n")))
-    fixed = ["survey_id", *WIDE_META, "group", "group_value"]
-    renamed = wide.toDF(*fixed, *[f"{c}__{part}" for c in columns for part in ("v", "n")])
-    source = {c: f"{c}__v" for c in columns}
-    source.update({f"{c}_n": f"{c}__n" for c in columns})
-    ordered = [F.col(c) for c in ["survey_id", *WIDE_META]]
-    ordered += [F.col(f"`{source[c]}`").alias(c) for c in sorted(source)]
-    return renamed.select(*ordered)
+        "group", "group_value", "_stem", "estimate", "n_unweighted")
+        .groupBy("survey_id", *WIDE_META, "group", "group_value").agg(*values).drop("group", "group_value"))
 
 
 def indicator_tables(estimates: DataFrame) -> DataFrame:

@@ -81,25 +81,13 @@ def wealth_quintile(households: DataFrame, key: str = "source_file",
     return scored.join(bounded_broadcast(table), [key, "asset_score"], "left")
 
 
-def approx_wealth_quintile(households: DataFrame, key: str = "source_file",
-                           relative_error: float = 0.01) -> DataFrame:
-    """Quintiles from approximate score quantiles, for census-sized sources.
-
-    The four edges come from ``percentile_approx`` (rank error at most
-    ``relative_error`` of the source's rows); a household's quintile is the
-    number of edges strictly below its score, plus one, so equal scores share
-    a quintile and the quintile never falls as the score rises.
+def approx_wealth_quintile(households: DataFrame, key: str = "source_file") -> DataFrame:
+    """Household wealth quintiles for census-sized sources.
+
+    Scores take 13 values, so a source's histogram gives its edges without
+    sorting or sketching households, and with no rank error.
     """
-    scored = asset_score(households)
-    accuracy = max(1, int(round(1.0 / relative_error)))
-    probs = [k / N_QUINTILES for k in range(1, N_QUINTILES)]
-    edges = scored.groupBy(key).agg(
-        F.percentile_approx("asset_score", probs, accuracy).alias("_edges"))
-    q = F.lit(1)
-    for i in range(N_QUINTILES - 1):
-        q = q + F.when(F.col("asset_score") > F.col("_edges")[i], 1).otherwise(0)
-    return (scored.join(bounded_broadcast(edges), key, "left")
-            .withColumn("wealth_q", q.cast("int")).drop("_edges"))
+    return wealth_quintile(households, key)
 
 
 def household_quintiles(households: DataFrame, key: str = "source_file",

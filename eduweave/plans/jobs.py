@@ -429,30 +429,32 @@ def write_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_exports(spark: SparkSession, folder: str, fmt: str = EXPORT_FORMAT) -> DataFrame:
-    """Write WIDE and SCOPE tables from stored estimates; returns rows written per survey and export."""
-    stored_dir = scratch_folder(spark, "results")
-    t, s, est = _estimates(spark, folder)
-    publish.write_estimates(est, s.table, stored_dir)
-    selected = catalog.catalog_filter(s.table).select("survey_id")
-    if selected.limit(1).count() == 0:
+    """Publish estimates, then export them; returns rows written per survey and export."""
+    _, s, est = _estimates(spark, folder)
+    results = scratch_folder(spark, "results")
+    publish.write_estimates(est, s.table, results)
+    return export_stored(spark, s.table, results, scratch_folder(spark, "exports"), fmt)
+
+
+def export_stored(spark: SparkSession, surveys: DataFrame, results: str, out: str, fmt: str = EXPORT_FORMAT,
+                  countries: list[str] | None = None) -> DataFrame:
+    """Write WIDE and SCOPE tables from estimates published in ``results``.
+
+    Surveys without stored estimates are skipped. Fails, with nothing written,
+    if no survey of the catalog is selected.
+    """
+    selected = catalog.catalog_filter(surveys, countries).select("survey_id")
+    if selected.isEmpty():
         raise ValueError("no survey selected for export")
-    stored = publish.read_estimates(spark, stored_dir).join(F.broadcast(selected), "survey_id", "left_semi")
-    out = scratch_folder(spark, "exports")
-    written = []
-    if fmt in ("wide",) or fmt not in ("wide", "scope"):
-        wide = reports.export_wide(stored, s.table, GENERATED_DATE, TOOL_VERSION)
-        publish.write_export(wide, os.path.join(out, publish.WIDE_DIR))
-        written.append(publish.export_counts(
-            spark.read.option("header", True).csv(os.path.join(out, publish.WIDE_DIR)), "wide"))
-    if fmt in ("scope",) or fmt not in ("wide", "scope"):
-        scope = reports.export_scope(stored, s.table, GENERATED_DATE, TOOL_VERSION)
-        publish.write_export(scope, os.path.join(out, publish.SCOPE_DIR))
-        written.append(publish.export_counts(
-            spark.read.option("header", True).csv(os.path.join(out, publish.SCOPE_DIR)), "scope"))
-    result = written[0]
-    for w in written[1:]:
-        result = result.unionByName(w)
-    return result
+    stored = publish.read_estimates(spark, results).join(selected, "survey_id", "left_semi")
+    ids = publish.survey_ids(stored)
+    tables = {publish.WIDE_DIR: reports.export_wide, publish.SCOPE_DIR: reports.export_scope}
+    counts = spark.createDataFrame([], "survey_id string, export string, n_rows long")
+    for name in [fmt] if fmt in tables else tables:
+        publish.write_export(tables[name](stored, surveys, GENERATED_DATE, TOOL_VERSION), ids, f"{out}/{name}")
+        written = spark.read.option("header", True).csv(f"{out}/{name}")
+        counts = counts.unionByName(publish.export_counts(written, name))
+    return counts
 
 
 def run_batch_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -467,11 +469,12 @@ def incremental_estimates_merge(spark: SparkSession, folder: str, cutoff: str =
     s = survey_settings(t.catalog)
     at = F.lit(cutoff).cast("timestamp")
     early = t.with_(persons=t.persons.filter(F.col("received_at") <= at),
-                    roster=t.roster.filter(F.col("received_at") <= at))
+                    roster=t.roster.filter(F.col("received_at") <= at),
+                    households=t.households.filter(F.col("received_at") <= at))
     out = scratch_folder(spark, "published")
     publish.write_estimates(all_indicators(harmonize(early, s), s.table), s.table, out)
-    affected = publish.affected_surveys(t.persons, t.roster, s.table, cutoff)
-    only = s.table.join(F.broadcast(affected), "survey_id", "left_semi")
+    affected = publish.survey_ids(publish.affected_surveys(t.persons, t.roster, t.households, s.table, cutoff))
+    only = s.table.filter(F.col("survey_id").isin(affected))
     narrowed = Settings(only, s.names)
     recomputed = all_indicators(harmonize(t, narrowed), only)
     publish.write_estimates(recomputed, only, out)

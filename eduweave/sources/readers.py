@@ -1,8 +1,8 @@
 """Readers of survey sources, source profiles and the codebook.
 
 Sources are read with Spark's own readers so scans are parallel, columnar
-where the format allows, and prune columns; only labelled Stata files need
-Python (see :mod:`eduweave.sources.stata`).
+where the format allows, and prune columns. Labelled Stata files have no reader in
+Spark, and must be converted first.
 """
 
 from __future__ import annotations
@@ -52,16 +52,16 @@ def read_source(spark: SparkSession, path: str, file_format: str,
                 columns: list[str] | None = None, encoding: str = "UTF-8") -> DataFrame:
     """Read one survey source by its format (case and dots ignored), names normalized.
 
-    Supported: parquet, csv, dta. Other formats raise ``ValueError``.
+    Supported: parquet and csv. Stata and SPSS files must be converted to one
+    of them first; they and other formats raise ``ValueError``.
     """
     fmt = file_format.strip().lower().replace(".", "")
     if fmt == "parquet":
         df = scan_parquet(spark, path)
     elif fmt == "csv":
         df = scan_csv(spark, path, encoding=encoding)
-    elif fmt == "dta":
-        from eduweave.sources.stata import scan_stata
-        df = scan_stata(spark, path)
+    elif fmt in ("dta", "sav"):
+        raise ValueError(f"convert {file_format!r} files to parquet or csv before loading them")
     else:
         raise ValueError(f"unsupported file format: {file_format!r}")
     df = normalize_names(df)

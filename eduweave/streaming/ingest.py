@@ -22,6 +22,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from eduweave.operators.harmonize import CANONICAL_COLUMNS, Settings, canonical_rows, survey_settings
 from eduweave.session import checkpoint_root, path_exists
@@ -29,6 +30,7 @@ from eduweave.sources.tables import SurveyTables
 
 TABLE_DIR = "persons"
 STATE_DIR = "sex_coding"
+STATE_SCHEMA = "survey_id string, _zero_one boolean, batch_id long"
 
 
 def _remapped_sex(zero_one: F.Column) -> F.Column:
@@ -46,7 +48,8 @@ class _BatchWriter:
     def _previous_state(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         if not path_exists(spark, self.state):
             return None
-        states = spark.read.parquet(self.state).filter(F.col("batch_id") < batch_id)
+        # A first batch without valid rows leaves a folder without files.
+        states = spark.read.schema(STATE_SCHEMA).parquet(self.state).filter(F.col("batch_id") < batch_id)
         latest = states.agg(F.max("batch_id")).first()[0]
         if latest is None:
             return None
@@ -68,11 +71,12 @@ class _BatchWriter:
                                            & F.coalesce("_batch_zero_one", F.lit(True))).alias("_zero_one")))
         # One row per survey of the catalog: bounded, kept on the checkpoint path.
         state = state.checkpoint()
+        out_schema = self._schema(rows)
         if before is not None and path_exists(spark, self.table):
             flipped = (before.filter(F.col("_zero_one")).select("survey_id")
                        .join(state.filter(~F.col("_zero_one")).select("survey_id"), "survey_id"))
             if flipped.limit(1).count() > 0:
-                earlier = (spark.read.parquet(self.table).filter(F.col("batch_id") < batch_id)
+                earlier = (spark.read.schema(out_schema).parquet(self.table).filter(F.col("batch_id") < batch_id)
                            .join(F.broadcast(flipped), "survey_id", "left_semi"))
                 fixed = earlier.withColumn("_sex", _remapped_sex(F.lit(False))).checkpoint()
                 self._write(fixed)
@@ -85,6 +89,11 @@ class _BatchWriter:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.state))
 
+    @staticmethod
+    def _schema(rows: DataFrame) -> StructType:
+        columns = rows.withColumns({"_sex": F.col("_sex_code").cast("tinyint"), "batch_id": F.lit(0).cast("long")})
+        return columns.select(*CANONICAL_COLUMNS, "_sex_code", "batch_id").schema
+
     def _write(self, df: DataFrame) -> None:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("survey_id", "batch_id").parquet(self.table))

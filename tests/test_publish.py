@@ -6,10 +6,12 @@ import os
 import tempfile
 
 import builders
+import pytest
 from helpers import assert_same_rows
 from pyspark.sql import functions as F
 
-from eduweave.plans import jobs, publish
+from eduweave.plans import batch, jobs, publish
+from eduweave.sources.tables import SurveyTables
 
 
 def test_writing_replaces_only_listed_surveys(spark):
@@ -28,6 +30,37 @@ def test_writing_replaces_only_listed_surveys(spark):
     rows = publish.read_estimates(spark, out).collect()
     assert [(r["survey_id"], r["estimate"]) for r in rows] == [("B", 0.2)]
     assert os.path.isdir(os.path.join(out, "estimates", "survey_id=A"))
+    assert "is_marker" not in spark.read.parquet(os.path.join(out, "estimates")).columns
+
+
+class Stopped(Exception):
+    """Stands for the loss of the job."""
+
+
+@pytest.mark.parametrize("last_step", ["write_estimates", "write_export"])
+def test_batch_resumes_after_a_stop(spark, data_root, monkeypatch, last_step):
+    tables = SurveyTables.from_folder(spark, os.path.join(data_root, "sf0.001"))
+    out, whole = (tempfile.mkdtemp(prefix="eduweave-batch-") for _ in range(2))
+    countries = ["XAL"]
+    step = getattr(batch, last_step)
+
+    def stopping(*args):
+        step(*args)
+        raise Stopped
+
+    with monkeypatch.context() as patched:
+        patched.setattr(batch, last_step, stopping)
+        with pytest.raises(Stopped):
+            batch.run_batch(spark, tables, out, "2026-01-01", "1", countries)
+    resumed = batch.resume_batch(spark, tables, out, "2026-01-01", "1", countries)
+    once = batch.run_batch(spark, tables, whole, "2026-01-01", "1", countries)
+    assert_same_rows(resumed.toPandas(), once.toPandas())
+    for name in ("estimates", "flags"):
+        read = getattr(publish, f"read_{name}")
+        assert_same_rows(read(spark, out).toPandas(), read(spark, whole).toPandas())
+    for name in ("wide", "scope"):
+        read = spark.read.option("header", True)
+        assert_same_rows(read.csv(f"{out}/{name}").toPandas(), read.csv(f"{whole}/{name}").toPandas())
 
 
 def test_incremental_merge_equals_full_recompute(spark, data_root):

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from eduweave.operators.audit import design_standard_errors, duplicate_record_audit, lower_median_received
 from eduweave.operators.harmonize import harmonize, survey_settings
 from eduweave.sources.readers import codebook, codebook_search, scan_csv, scan_parquet
-from eduweave.sources.stata import scan_stata
 
 import builders
 from builders import TEXT_SURVEY
@@ -52,18 +51,6 @@ def test_codebook_and_search(spark):
     assert codebook_search(labels, None).count() == 4
 
 
-def test_stata_files_read_as_codes(spark):
-    folder = tempfile.mkdtemp(prefix="eduweave-dta-")
-    os.makedirs(os.path.join(folder, "raw", "s-person.dta"))
-    pdf = pd.DataFrame({"person_uid": [1, 2], "sex": [1, 2], "stratum": ["é", "b"]})
-    pdf.to_stata(os.path.join(folder, "raw", "s-person.dta", "part-0.dta"), write_index=False, version=117,
-                 value_labels={"sex": {1: "Male", 2: "Female"}})
-    schema = spark.createDataFrame([], "source_file string, person_uid long, sex long, stratum string").schema
-    rows = sorted(scan_stata(spark, folder, schema).collect())
-    assert [(r["source_file"], r["person_uid"], r["sex"], r["stratum"]) for r in rows] == \
-        [("raw/s-person.dta", 1, 1, "é"), ("raw/s-person.dta", 2, 2, "b")]
-
-
 def test_exact_lower_median(spark):
     rng = random.Random(3)
     base = dt.datetime(2020, 1, 1)
