@@ -182,8 +182,10 @@ def identified(spark: SparkSession, docs: DataFrame, training: Column, text: str
     counts = stored(spark, gram_counts(known, max_grams), "grams").toPandas()
     if len(counts):
         models = Models(counts)
-        sample = known.select("lang", "text", F.xxhash64("text").alias("order")).where(
-            F.octet_length("text") <= CHUNK).orderBy("order").limit(calibration_texts).toPandas()
+        # Only hashes are ordered; the texts are fetched once the last hash of the sample is known.
+        short = known.where(F.octet_length("text") <= CHUNK).withColumn("order", F.xxhash64("text"))
+        last = short.select("order").distinct().orderBy("order").limit(calibration_texts).agg(F.max("order")).first()[0]
+        sample = short.where(F.col("order") <= F.lit(last)).limit(calibration_texts).toPandas()
         sample = sample[sample["lang"].isin(models.languages)]
         shared = spark.sparkContext.broadcast((models, *calibrated(models, sample)))
 
