@@ -30,6 +30,8 @@ from eduweave.session import stored
 
 #: Different pieces of one anchor that are still compared in one task.
 CROWDED = 1000
+#: Parts that the places of one anchor are dealt out to.
+PARTS = 16
 #: Units of a text that are hashed at once, and bytes of pieces that are matched at once.
 BLOCK = 1 << 20
 SHARD_BYTES = 1 << 20
@@ -127,7 +129,10 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, text: str, units: Units
     places = stored(spark, texts.mapInPandas(
         _filed(units), "t1 long, t2 long, start int, windows int, anchor long, piece long"), "places")
     shared = places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    places = stored(spark, places.join(shared, "anchor", "left_semi").groupBy(places.columns).agg(
+    # One anchor may hold a large part of all places, so its rows are dealt out over several parts.
+    dealt = places.withColumn("part", F.pmod(F.monotonically_increasing_id(), F.lit(PARTS)))
+    shared = shared.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
+    places = stored(spark, dealt.join(shared, ["anchor", "part"], "left_semi").groupBy(places.columns).agg(
         F.count("*").alias("copies")), "shared-places")
 
     pieces = places.groupBy("anchor", "piece").agg(
