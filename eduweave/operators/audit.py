@@ -15,10 +15,13 @@ from eduweave.operators.catalog import indicator_specs
 from eduweave.operators.indicators import (
     CELL_COLUMNS,
     DEFAULT_DIMENSIONS,
+    cell_estimates,
     group_label,
     outcome_rule,
+    publishable,
     published_cells,
 )
+from eduweave.session import stored
 
 Z_95 = 1.959963984540054
 
@@ -50,8 +53,9 @@ def _kth_smallest(frame: DataFrame, key: str, value: Column, rank: DataFrame,
 
     ``rank`` gives (key, _k). Each level groups the candidates into buckets
     (bounded in number), finds the bucket holding the k-th value from running
-    counts over that small histogram, and keeps only rows inside it. The rows
-    are never sorted and no task holds a whole group.
+    counts over that small histogram, and keeps only rows inside it. The last
+    bucket is the value itself. The rows are never sorted and no task holds a
+    whole group.
     """
     candidates = frame.select(F.col(key).alias("_key"), value.alias("_v"))
     target = rank.select(F.col(key).alias("_key"), F.col("_k"))
@@ -64,12 +68,11 @@ def _kth_smallest(frame: DataFrame, key: str, value: Column, rank: DataFrame,
         chosen = (hist.withColumn("_upto", running).join(F.broadcast(target), "_key")
                   .filter((F.col("_upto") >= F.col("_k")) & (F.col("_upto") - F.col("_n") < F.col("_k")))
                   .select("_key", "_b", (F.col("_k") - (F.col("_upto") - F.col("_n"))).alias("_k")))
+        chosen = stored(frame.sparkSession, chosen, "median-level")
         candidates = (candidates.withColumn("_b", bucket(F.col("_v")))
                       .join(F.broadcast(chosen.select("_key", "_b")), ["_key", "_b"]).drop("_b"))
         target = chosen.select("_key", "_k")
-    # Last level: the values left in the bucket are all equal.
-    return (candidates.groupBy("_key").agg(F.min("_v").alias("_median"))
-            .withColumnRenamed("_key", key))
+    return chosen.select(F.col("_key").alias(key), F.col("_b").alias("_median"))
 
 
 def lower_median_received(frame: DataFrame, key: str = "source_file") -> DataFrame:
@@ -149,14 +152,15 @@ def design_standard_errors(canonical: DataFrame, valid: DataFrame,
     travel through the shuffles.
     """
     specs = indicator_specs(valid)
-    published = published_cells(canonical, specs, dimensions)
     design = canonical.withColumn("_strata_k", F.coalesce(F.col("_strata"), F.lit("")))\
         .withColumn("_psu_k", F.coalesce(F.col("_psu"), F.col("person_key").cast("string")))
     keys = ["survey_id", "_strata_k", "_psu_k", "_age", "_attending", "_highest_grade", "_literate"]
     keys += sorted(set(dimensions.values()))
     w = F.col("_weight")
     profiles = (design.filter(w.isNotNull()).groupBy(*keys)
-                .agg(F.sum(F.when(w > 0, w)).alias("_sw")))
+                .agg(F.count("*").alias("_n"), F.sum(F.when(w > 0, w)).alias("_sw")))
+    profiles = stored(canonical.sparkSession, profiles, "design-profiles")
+    published = publishable(cell_estimates(profiles, specs, dimensions))
     spec = specs.withColumnRenamed("survey_id", "_spec_survey")
     joined = profiles.join(F.broadcast(spec), (F.col("survey_id") == F.col("_spec_survey"))
                            & F.col("_age").between(F.col("age_min"), F.col("age_max"))).drop("_spec_survey")

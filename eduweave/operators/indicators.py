@@ -137,7 +137,11 @@ def suppress_small_cells(cells: DataFrame, min_universe: int = MIN_UNIVERSE,
 def published_cells(canonical: DataFrame, specs: DataFrame,
                     dimensions: dict[str, str] = DEFAULT_DIMENSIONS) -> DataFrame:
     """Suppressed cells with estimates rounded to 4 places, ties to even."""
-    cells = cell_estimates(person_profiles(canonical, dimensions), specs, dimensions)
+    return publishable(cell_estimates(person_profiles(canonical, dimensions), specs, dimensions))
+
+
+def publishable(cells: DataFrame) -> DataFrame:
+    """The cells left after suppression, with estimates rounded to 4 places."""
     return (suppress_small_cells(cells)
             .withColumn("estimate", round_half_even(F.col("estimate"), 4))
             .select(*CELL_COLUMNS))

@@ -1,23 +1,5 @@
-"""Size-checked broadcast of small dimension tables."""
+"""The size up to which a catalog is planned from."""
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest row count hinted for broadcast. Dimension tables here (catalog rows,
-# indicator specs, score histograms) hold a few rows per survey; anything
-# beyond this bound is left to the planner and adaptive execution instead.
+# Most surveys of one catalog. Tables with a few rows per survey are broadcast,
+# so this bounds them too.
 MAX_BROADCAST_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check runs ``limit(max_rows + 1).count()``, which stops early on a large
-    input. Above the bound the frame is returned unhinted, so the planner falls
-    back to a shuffle join (or adaptive execution picks broadcast from runtime
-    statistics).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eduweave.functions.numeric import as_number
-from eduweave.operators.sizing import bounded_broadcast
 
 # The twelve household asset questions (1 owns, 2 does not, 9 unknown).
 ASSET_COLUMNS = [
@@ -77,8 +76,7 @@ def wealth_quintile(households: DataFrame, key: str = "source_file",
     """
     scored = asset_score(households)
     table = table_of_scores if table_of_scores is not None else score_quintiles(scored, key)
-    # At most 13 rows per source: broadcast after a size check.
-    return scored.join(bounded_broadcast(table), [key, "asset_score"], "left")
+    return scored.join(table, [key, "asset_score"], "left")
 
 
 def approx_wealth_quintile(households: DataFrame, key: str = "source_file") -> DataFrame:

@@ -53,7 +53,7 @@ from eduweave.operators.wealth import (
 )
 from eduweave.plans import publish
 from eduweave.plans.batch import run_batch
-from eduweave.session import scratch_folder
+from eduweave.session import scratch_folder, stored
 from eduweave.sources import readers
 from eduweave.sources.tables import SurveyTables
 
@@ -129,6 +129,11 @@ def scan_parquet(spark: SparkSession, folder: str) -> DataFrame:
                                 ["person_uid", "source_file", "age", "person_wgt"])
 
 
+def survey_readiness_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each valid survey can be processed, and if not, why."""
+    return survey_readiness(_tables(spark, folder))
+
+
 def survey_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and columns of every source file."""
     t = _tables(spark, folder)
@@ -353,12 +358,15 @@ def qa_temporal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def qa_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """All flags; the estimates are computed once and stored for the checks."""
     t, _, est = _estimates(spark, folder)
-    return quality.qa_flags(est, t.history)
+    return quality.qa_flags(stored(spark, est, "estimates"), t.history)
 
 
 def qa_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks and flags per survey that could be processed."""
     t, s, est = _estimates(spark, folder)
+    est = stored(spark, est, "estimates")
     surveys = survey_readiness(t, s).filter(F.col("status") == "ok").select("survey_id")
     return quality.qa_summary(surveys, est, quality.qa_flags(est, t.history), with_history=True)
 
@@ -423,8 +431,7 @@ def write_results(spark: SparkSession, folder: str) -> DataFrame:
     t, s, est = _estimates(spark, folder)
     out = scratch_folder(spark, "results")
     publish.write_estimates(est, s.table, out)
-    stored = publish.read_estimates(spark, out)
-    publish.write_flags(quality.qa_flags(stored, t.history), s.table, out)
+    publish.write_flags(quality.qa_flags(publish.read_estimates(spark, out), t.history), s.table, out)
     return publish.read_estimates(spark, out)
 
 
@@ -446,12 +453,12 @@ def export_stored(spark: SparkSession, surveys: DataFrame, results: str, out: st
     selected = catalog.catalog_filter(surveys, countries).select("survey_id")
     if selected.isEmpty():
         raise ValueError("no survey selected for export")
-    stored = publish.read_estimates(spark, results).join(selected, "survey_id", "left_semi")
-    ids = publish.survey_ids(stored)
+    estimates = publish.read_estimates(spark, results).join(selected, "survey_id", "left_semi")
+    ids = publish.survey_ids(estimates)
     tables = {publish.WIDE_DIR: reports.export_wide, publish.SCOPE_DIR: reports.export_scope}
     counts = spark.createDataFrame([], "survey_id string, export string, n_rows long")
     for name in [fmt] if fmt in tables else tables:
-        publish.write_export(tables[name](stored, surveys, GENERATED_DATE, TOOL_VERSION), ids, f"{out}/{name}")
+        publish.write_export(tables[name](estimates, surveys, GENERATED_DATE, TOOL_VERSION), ids, f"{out}/{name}")
         written = spark.read.option("header", True).csv(f"{out}/{name}")
         counts = counts.unionByName(publish.export_counts(written, name))
     return counts
@@ -506,10 +513,11 @@ def late_arrival_impact(spark: SparkSession, folder: str, lag_days: int = LATE_L
     s = survey_settings(t.catalog)
     persons = audit.late_flags(t.persons, lag_days)
     roster = audit.late_flags(t.roster, lag_days)
-    full = all_indicators(harmonize(t, s), s.table)
+    # Only totals are compared, so sex codes stay as they are, which saves a pass over the persons.
+    full = all_indicators(canonical_rows(t, s), s.table)
     early_t = t.with_(persons=persons.filter(~F.col("_late")).drop("_late"),
                       roster=roster.filter(~F.col("_late")).drop("_late"))
-    early = all_indicators(harmonize(early_t, s), s.table)
+    early = all_indicators(canonical_rows(early_t, s), s.table)
     late_src = (persons.select("source_file", "_late").unionByName(roster.select("source_file", "_late"))
                 .groupBy("source_file").agg(F.count(F.when(F.col("_late"), 1)).alias("n_late")))
     late_counts = (s.table.select("survey_id", "source_file").join(late_src, "source_file")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eduweave.operators.catalog import catalog_load, normalized_format
+from eduweave.operators.catalog import CATALOG_FIELDS, catalog_load, normalized_format
 
 
 def scan_csv(spark: SparkSession, path: str | list[str], columns: list[str] | None = None,
@@ -29,6 +29,20 @@ def scan_csv(spark: SparkSession, path: str | list[str], columns: list[str] | No
     return df.select(*columns) if columns else df
 
 
+def read_control_file(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """The survey catalog from a CSV control file with a header row, as raw text cells.
+
+    Lines that start with ``#`` are comments, before the header too. Quoted
+    cells may hold commas and line breaks. ``line_no`` numbers the records
+    from 1; a field that the file lacks is null.
+    """
+    df = normalize_names(spark.read.options(
+        header=True, comment="#", multiLine=True, escape='"', encoding=encoding).csv(path))
+    # A file with quoted line breaks is read by one task, so the numbers follow its order.
+    return df.select((F.monotonically_increasing_id() + 1).alias("line_no"), *(
+        (F.col(f) if f in df.columns else F.lit(None).cast("string")).alias(f) for f in CATALOG_FIELDS))
+
+
 def scan_parquet(spark: SparkSession, path: str | list[str], columns: list[str] | None = None) -> DataFrame:
     """Survey microdata from Parquet, all rows, values and types as stored.
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from eduweave.operators.audit import design_standard_errors, duplicate_record_audit, lower_median_received
 from eduweave.operators.harmonize import harmonize, survey_settings
-from eduweave.sources.readers import codebook, codebook_search, scan_csv, scan_parquet
+from eduweave.operators.catalog import catalog_load, catalog_validate
+from eduweave.sources.readers import codebook, codebook_search, read_control_file, read_source, scan_csv, scan_parquet
 
 import builders
 from builders import TEXT_SURVEY
@@ -39,6 +40,30 @@ def test_parquet_subset_and_missing_column(spark):
         scan_parquet(spark, folder + "/t", ["nope"])
 
 
+def test_control_file_loads_and_validates(spark):
+    # A made-up control file: comments, a quoted line break and a blank row.
+    path = os.path.join(tempfile.mkdtemp(prefix="eduweave-control-"), "control.csv")
+    fields = list(TEXT_SURVEY)
+    table = pd.DataFrame([TEXT_SURVEY, {}, dict(TEXT_SURVEY, survey_year="20x4", country_name="Far\nland")],
+                         columns=fields)
+    with open(path, "w", encoding="utf-8") as out:
+        out.write("## surveys, with a comma\n" + table.to_csv(index=False).replace("TST", "## more\nTST", 1))
+    raw = read_control_file(spark, path)
+    rows = catalog_load(raw).orderBy("line_no").collect()
+    assert [(r["country_name"], r["survey_year"]) for r in rows] == [("Testland", 2023), ("Far\nland", None)]
+    assert rows[0]["indicators"] == TEXT_SURVEY["indicators"].split(",") and rows[0]["disability_var"] is None
+    assert [(r["line_no"], r["code"]) for r in catalog_validate(raw).collect()] == [(rows[1]["line_no"], "BAD_INTEGER")]
+
+
+def test_sources_are_read_by_format(spark):
+    folder = tempfile.mkdtemp(prefix="eduweave-source-")
+    spark.createDataFrame([(1, "a")], "` K` long, V string").write.parquet(folder + "/t")
+    assert read_source(spark, folder + "/t", ".PARQUET", ["v"]).collect()[0]["v"] == "a"
+    for unreadable in ("dta", "xlsx"):
+        with pytest.raises(ValueError):
+            read_source(spark, folder + "/t", unreadable)
+
+
 def test_codebook_and_search(spark):
     labels = spark.createDataFrame(
         [("f1", "ATTEND", "Fréquente l'école", [(1, "Oui"), (2, "Non")]),
