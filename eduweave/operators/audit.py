@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eduweave.operators.catalog import indicator_specs
 from eduweave.operators.indicators import (
@@ -17,9 +18,9 @@ from eduweave.operators.indicators import (
     DEFAULT_DIMENSIONS,
     cell_estimates,
     group_label,
-    outcome_rule,
     publishable,
     published_cells,
+    spec_outcomes,
 )
 from eduweave.session import stored
 
@@ -47,6 +48,43 @@ def duplicate_record_audit(frame: DataFrame, key: str) -> DataFrame:
             .select("source_file", "n_rows", "n_distinct_keys", "n_repeated_rows", "n_keys_repeated"))
 
 
+def undocumented_codes(labels: DataFrame, *frames: DataFrame) -> DataFrame:
+    """Values in the data that the codebook doesn't define, per source file and variable.
+
+    Variables with at least one value label are compared with the numeric
+    column of that name (trimmed, any case) in ``frames``. ``share`` is the part
+    of the source's rows with a value. Nulls and NaN are no values, and a number
+    with a fraction is no code. Rows are reduced to counts of each value before
+    they are compared.
+    """
+    book = labels.select("source_file", F.lower(F.trim("variable")).alias("variable"),
+                         F.explode("value_labels.code").alias("value")).distinct()
+    columns = [(frame, field, field.name.strip().lower()) for frame in frames for field in frame.schema
+               if isinstance(field.dataType, T.NumericType)]
+    # At most one name for each column of the data.
+    coded = {row["variable"] for row in book.filter(
+        F.col("variable").isin([name for _, _, name in columns])).select("variable").distinct().collect()}
+    values = labels.sparkSession.createDataFrame([], "source_file string, variable string, value long")
+    for frame in frames:
+        cells = [F.struct(F.lit(name).alias("variable"), _code(F.col(field.name), field.dataType).alias("value"))
+                 for owner, field, name in columns if owner is frame and name in coded]
+        if cells:
+            values = values.unionByName(frame.select("source_file", F.inline(F.array(*cells))))
+    key = ["source_file", "variable"]
+    counts = values.filter(F.col("value").isNotNull()).groupBy(*key, "value").agg(F.count("*").alias("n_rows"))
+    totals = counts.groupBy(*key).agg(F.sum("n_rows").alias("_total"))
+    return (counts.join(book.select(*key).distinct(), key, "left_semi").join(book, [*key, "value"], "left_anti")
+            .join(totals, key)
+            .select(*key, "value", "n_rows", (F.col("n_rows") / F.col("_total")).alias("share")))
+
+
+def _code(value: Column, dtype: T.DataType) -> Column:
+    """A numeric cell as a whole number, null if it is none."""
+    if isinstance(dtype, T.IntegralType):
+        return value.cast("long")
+    return F.when(value == F.floor(value), value.try_cast("long"))
+
+
 def _kth_smallest(frame: DataFrame, key: str, value: Column, rank: DataFrame,
                   buckets: list) -> DataFrame:
     """Exact k-th smallest ``value`` per ``key`` by successive histogram refinement.
@@ -161,11 +199,7 @@ def design_standard_errors(canonical: DataFrame, valid: DataFrame,
                 .agg(F.count("*").alias("_n"), F.sum(F.when(w > 0, w)).alias("_sw")))
     profiles = stored(canonical.sparkSession, profiles, "design-profiles")
     published = publishable(cell_estimates(profiles, specs, dimensions))
-    spec = specs.withColumnRenamed("survey_id", "_spec_survey")
-    joined = profiles.join(F.broadcast(spec), (F.col("survey_id") == F.col("_spec_survey"))
-                           & F.col("_age").between(F.col("age_min"), F.col("age_max"))).drop("_spec_survey")
-    in_universe, y = outcome_rule(F.col("indicator"))
-    joined = joined.filter(in_universe).withColumn("_y", y)
+    joined = spec_outcomes(profiles, specs)
     cells = [F.struct(F.lit("total").alias("group"), F.lit("total").alias("group_value"))]
     cells += [F.struct(F.lit(g).alias("group"), group_label(g, F.col(c)).alias("group_value"))
               for g, c in dimensions.items()]

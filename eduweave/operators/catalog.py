@@ -165,6 +165,12 @@ def catalog_validate(raw: DataFrame) -> DataFrame:
     return found.select("line_no", "survey_id", F.col("v.code").alias("code"), F.col("v.field").alias("field"))
 
 
+def catalog_report(raw: DataFrame) -> DataFrame:
+    """Typed settings of every line, with ``errors``: the codes of the rules it breaks, none if accepted."""
+    return _with_violations(raw).select(
+        "line_no", "survey_id", *CATALOG_FIELDS, F.array_sort(F.array_distinct("_violations.code")).alias("errors"))
+
+
 def valid_catalog(raw: DataFrame) -> DataFrame:
     """Typed settings of the lines that break no rule, with format and layout derived.
 

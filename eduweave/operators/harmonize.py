@@ -11,7 +11,9 @@ in the catalog appear in the expressions.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import dataclasses
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from eduweave.operators.catalog import valid_catalog
 from eduweave.operators.recode import (
     RECODE_COLUMNS,
     UNSUPPORTED_FAMILIES,
+    RecodeSet,
     recode_attendance,
     recode_disability,
     recode_grade,
@@ -64,23 +67,51 @@ class Settings:
 
     table: DataFrame                 # one row per valid survey
     names: dict[str, frozenset]      # catalog field -> lower-cased variable names used
+    recode_sets: dict[str, RecodeSet] = dataclasses.field(default_factory=dict)  # the user's own, by family key
 
 
-def survey_settings(raw_catalog: DataFrame) -> Settings:
+def survey_settings(raw_catalog: DataFrame, recode_sets: dict[str, RecodeSet] | None = None) -> Settings:
     """Valid surveys with family and layout, plus the variable names they reference.
 
     The catalog is a control file of one row per survey. Its valid rows are
     collected once, after a size check, and kept as a local relation: the
     planner then knows its exact size (so every join to it is a broadcast),
     and the variable names it references shape the canonical expressions.
+
+    ``recode_sets`` are the user's own, by family key. The rows of a survey
+    whose name contains a key (in any case; the first that fits) go through its
+    set before they are harmonized, and the survey no longer fails for its family.
     """
-    valid = valid_catalog(raw_catalog).withColumn("family", survey_family(F.col("survey_name")))
+    recode_sets = {key.lower(): recode for key, recode in (recode_sets or {}).items()}
+    name, family = F.lower("survey_name"), survey_family(F.col("survey_name"))
+    own = F.coalesce(F.lit(None).cast("string"), *(F.when(name.contains(key), F.lit(key)) for key in recode_sets))
+    valid = valid_catalog(raw_catalog).withColumn("recode_set", own).withColumn(
+        "family", F.when(F.col("recode_set").isNull() | ~family.isin(UNSUPPORTED_FAMILIES), family))
     rows = valid.limit(MAX_BROADCAST_ROWS + 1).collect()
     if len(rows) > MAX_BROADCAST_ROWS:
         raise ValueError("catalog too large to plan from: more than %d surveys" % MAX_BROADCAST_ROWS)
     table = valid.sparkSession.createDataFrame(rows, schema=valid.schema)
     names = {f: frozenset(r[f].lower() for r in rows if r[f] is not None) for f in VARIABLE_FIELDS}
-    return Settings(table, names)
+    return Settings(table, names, recode_sets)
+
+
+def _recoded(tables: SurveyTables, settings: Settings) -> list[tuple[SurveyTables, Settings]]:
+    """The surveys without a recode set of the user's, then those of each set with their rows recoded."""
+    if not settings.recode_sets:
+        return [(tables, settings)]
+
+    def surveys(cond: Column) -> Settings:
+        return replace(settings, table=settings.table.filter(cond), recode_sets={})
+
+    parts = [(tables, surveys(F.col("recode_set").isNull()))]
+    for key, recode in settings.recode_sets.items():
+        own = surveys(F.col("recode_set") == key)
+        # One row per survey: bounded by the catalog.
+        sources = F.broadcast(own.table.select("source_file").distinct())
+        rows = {name: recode(getattr(tables, name).join(sources, "source_file", "left_semi"))
+                for name in ("persons", "roster")}
+        parts.append((tables.with_(**rows), own))
+    return parts
 
 
 def _available(frame_columns: list[str], layout: str) -> dict[str, Column]:
@@ -292,8 +323,9 @@ def canonical_rows(tables: SurveyTables, settings: Settings | None = None,
     are kept, for checks that do not depend on recodes.
     """
     settings = settings or survey_settings(tables.catalog)
-    return _canonical_layout(tables, settings, "coded", drop_unsupported).unionByName(
-        _canonical_layout(tables, settings, "text", drop_unsupported))
+    return reduce(DataFrame.unionByName, [
+        _canonical_layout(*part, layout, drop_unsupported)
+        for part in _recoded(tables, settings) for layout in LAYOUT_KEYS])
 
 
 def survey_readiness(tables: SurveyTables, settings: Settings | None = None) -> DataFrame:
@@ -303,6 +335,10 @@ def survey_readiness(tables: SurveyTables, settings: Settings | None = None) ->
     'unsupported_family', 'missing_variable'), n_rows, n_cols.
     """
     settings = settings or survey_settings(tables.catalog)
+    return reduce(DataFrame.unionByName, [_readiness(*part) for part in _recoded(tables, settings)])
+
+
+def _readiness(tables: SurveyTables, settings: Settings) -> DataFrame:
     parts = []
     for layout, frame in (("coded", tables.persons), ("text", tables.roster)):
         n_cols = len([c for c in frame.columns if c not in _NOT_VARIABLES])

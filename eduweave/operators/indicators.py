@@ -16,6 +16,8 @@ row of the universe, whatever its weight.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,10 @@ ALL_DIMENSIONS = dict(DEFAULT_DIMENSIONS, disability="_disability")
 MIN_UNIVERSE = 10
 MIN_CELL = 5
 
+# Ages in a completion cohort, and the oldest age looked at.
+COHORT_AGES = 3
+OLDEST_AGE = 99
+
 ESTIMATE_COLUMNS = ["survey_id", "country_iso3", "survey_year", "indicator", "level",
                     "group", "group_value", "estimate", "n_unweighted"]
 CELL_COLUMNS = ["survey_id", "indicator", "level", "group", "group_value", "estimate", "n_unweighted"]
@@ -86,13 +92,8 @@ def outcome_rule(indicator: Column) -> tuple[Column, Column]:
     return in_universe, outcome
 
 
-def cell_estimates(profiles: DataFrame, specs: DataFrame,
-                   dimensions: dict[str, str] = DEFAULT_DIMENSIONS) -> DataFrame:
-    """Unrounded, unsuppressed cells: total plus one cell per value of each dimension.
-
-    Returns survey_id, indicator, level, group, group_value, estimate,
-    n_unweighted and universe_n (the total cell's count).
-    """
+def spec_outcomes(profiles: DataFrame, specs: DataFrame) -> DataFrame:
+    """Profiles in the universe of each indicator and level that their survey requests, with the outcome ``_y``."""
     # Specs hold a few rows per catalog survey, whose size was checked.
     specs = specs.withColumnRenamed("survey_id", "_spec_survey")
     joined = profiles.join(
@@ -101,20 +102,32 @@ def cell_estimates(profiles: DataFrame, specs: DataFrame,
         & profiles["_age"].between(specs["age_min"], specs["age_max"]),
     ).drop("_spec_survey")
     in_universe, y = outcome_rule(F.col("indicator"))
-    joined = joined.filter(in_universe).withColumn("_y", y)
+    return joined.filter(in_universe).withColumn("_y", y)
+
+
+def profile_estimates(profiles: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys``: the rows behind the profiles and the weighted mean of ``_y``."""
+    weight = F.sum("_sw")
+    weighted = F.sum(F.when(F.col("_y") == 1, F.coalesce(F.col("_sw"), F.lit(0.0))).otherwise(F.lit(0.0)))
+    return profiles.groupBy(*keys).agg(
+        F.sum("_n").alias("n_unweighted"), F.when(weight > 0, weighted / weight).alias("estimate"))
+
+
+def cell_estimates(profiles: DataFrame, specs: DataFrame,
+                   dimensions: dict[str, str] = DEFAULT_DIMENSIONS) -> DataFrame:
+    """Unrounded, unsuppressed cells: total plus one cell per value of each dimension.
+
+    Returns survey_id, indicator, level, group, group_value, estimate,
+    n_unweighted and universe_n (the total cell's count).
+    """
     cells = [F.struct(F.lit("total").alias("group"), F.lit("total").alias("group_value"))]
     cells += [F.struct(F.lit(g).alias("group"), group_label(g, F.col(c)).alias("group_value"))
               for g, c in dimensions.items()]
-    fanned = (joined.select("survey_id", "indicator", "level", "_n", "_sw", "_y",
-                            F.inline(F.array(*cells)))
+    fanned = (spec_outcomes(profiles, specs).select("survey_id", "indicator", "level", "_n", "_sw", "_y",
+                                                    F.inline(F.array(*cells)))
               .filter(F.col("group_value").isNotNull()))
-    agg = (fanned.groupBy("survey_id", "indicator", "level", "group", "group_value")
-           .agg(F.sum("_n").alias("n_unweighted"),
-                F.sum("_sw").alias("_sw"),
-                F.sum(F.when(F.col("_y") == 1, F.coalesce(F.col("_sw"), F.lit(0.0)))
-                      .otherwise(F.lit(0.0))).alias("_swy")))
     universe = Window.partitionBy("survey_id", "indicator", "level")
-    return (agg.withColumn("estimate", F.when(F.col("_sw") > 0, F.col("_swy") / F.col("_sw")))
+    return (profile_estimates(fanned, ["survey_id", "indicator", "level", "group", "group_value"])
             .withColumn("universe_n",
                         F.max(F.when(F.col("group") == "total", F.col("n_unweighted"))).over(universe))
             .select("survey_id", "indicator", "level", "group", "group_value", "estimate",
@@ -165,6 +178,53 @@ def all_indicators(canonical: DataFrame, valid: DataFrame) -> DataFrame:
     return cells.join(F.broadcast(ids), "survey_id").select(*ESTIMATE_COLUMNS)
 
 
+def intersectional_estimates(canonical: DataFrame, valid: DataFrame) -> DataFrame:
+    """Every requested indicator for groups crossed by two or all three of sex, location and wealth.
+
+    The dimension left out of a two-way crossing is 'all'. A person with a null
+    in a crossed dimension is in no cell of that crossing. Small cells are
+    suppressed like those of single dimensions.
+    """
+    labels = {"sex": group_label("sex", F.col("_sex")), "location": group_label("urban", F.col("_urban")),
+              "wealth": group_label("wealth", F.col("_wealth"))}
+    profiles = person_profiles(canonical, {"sex": "_sex", "location": "_urban", "wealth": "_wealth"})
+    crossings = [(), *combinations(labels, 2), tuple(labels)]
+    cells = [F.struct(*((label if name in crossed else F.lit("all")).alias(name) for name, label in labels.items()))
+             for crossed in crossings]
+    fanned = spec_outcomes(profiles, indicator_specs(valid)).select(
+        "survey_id", "indicator", "level", "_n", "_sw", "_y", F.inline(F.array(*cells))).dropna(subset=list(labels))
+    whole = F.concat(*labels) == "allallall"
+    universe = F.max(F.when(whole, F.col("n_unweighted"))).over(
+        Window.partitionBy("survey_id", "indicator", "level"))
+    kept = (profile_estimates(fanned, ["survey_id", "indicator", "level", *labels])
+            .withColumn("universe_n", universe)
+            .filter(~whole & (F.col("universe_n") >= MIN_UNIVERSE) & (F.col("n_unweighted") >= MIN_CELL)
+                    & F.col("estimate").isNotNull()))
+    ids = valid.select("survey_id", "country_iso3", "survey_year")
+    return kept.join(F.broadcast(ids), "survey_id").select(
+        "survey_id", "country_iso3", "survey_year", "indicator", "level", *labels,
+        round_half_even(F.col("estimate"), 4).alias("estimate"), "n_unweighted")
+
+
+def completion_by_cohort(canonical: DataFrame, valid: DataFrame) -> DataFrame:
+    """Completion rates of the past, from the older cohorts of each survey that requests completion.
+
+    A cohort spans three ages, like the indicator's own universe.
+    ``reference_year`` is when it had those ages; in the survey's own year the
+    rates are those of the indicator. Cohorts under 10 rows are dropped.
+    """
+    specs = indicator_specs(valid).filter(F.col("indicator") == "completion").withColumn("age_max", F.lit(OLDEST_AGE))
+    cohort = F.floor((F.col("_age") - F.col("age_min")) / COHORT_AGES).cast("int")
+    rows = spec_outcomes(person_profiles(canonical, {}), specs).withColumn("_cohort", cohort)
+    kept = profile_estimates(rows, ["survey_id", "level", "_cohort"]).filter(
+        (F.col("n_unweighted") >= MIN_UNIVERSE) & F.col("estimate").isNotNull())
+    ids = valid.select("survey_id", "country_iso3", "survey_year")
+    return kept.join(F.broadcast(ids), "survey_id").select(
+        "survey_id", "country_iso3", "level",
+        (F.col("survey_year") - COHORT_AGES * F.col("_cohort")).cast("int").alias("reference_year"),
+        round_half_even(F.col("estimate"), 4).alias("estimate"), "n_unweighted")
+
+
 def fixed_universe_specs(canonical_surveys: DataFrame, indicator_name: str, level: str,
                          age_min: int, age_max: int) -> DataFrame:
     """A spec table applying one fixed age window to every listed survey."""

@@ -4,11 +4,16 @@ A survey family is chosen by a case-insensitive substring of the survey name.
 The ``ghs`` family recodes the coded layout's attendance, education, settlement
 and disability answers and attaches a household wealth quintile; the ``mics``
 family has no recode set, so its surveys fail; any other survey passes through.
+
+Users add a recode set for a family by its key: a function that takes the rows
+of the family's sources and returns them recoded (see ``survey_settings``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +24,8 @@ FAMILIES = ["ghs", "mics"]
 # Families whose recode set is not implemented: their surveys fail.
 UNSUPPORTED_FAMILIES = ["mics"]
 
+RecodeSet = Callable[[DataFrame], DataFrame]
+
 # Columns the ghs family adds to the coded layout.
 RECODE_COLUMNS = ["attend_recode", "grade_recode", "urban_recode", "disability_recode", "wealth_q"]
 
@@ -54,3 +61,20 @@ def recode_urban(geotype: Column, dtype: T.DataType | None = None) -> Column:
 def recode_disability(disab: Column, dtype: T.DataType | None = None) -> Column:
     """The disability answer as a number; null stays null."""
     return as_integer(as_number(disab, dtype), "int")
+
+
+def codes_to_null(codes: dict[str, list[float]]) -> RecodeSet:
+    """A recode set that turns the listed codes of each variable into nulls.
+
+    Cells are compared as numbers, so ' 8' and '8.0' are 8. Names match in any
+    case; a variable that a source lacks is skipped.
+    """
+    codes = {name.lower(): listed for name, listed in codes.items()}
+
+    def recoded(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({
+            f.name: F.when(~F.coalesce(as_number(F.col(f.name), f.dataType).isin(codes[f.name.lower()]), F.lit(False)),
+                           F.col(f.name))
+            for f in rows.schema if f.name.lower() in codes})
+
+    return recoded

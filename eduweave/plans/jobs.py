@@ -31,14 +31,17 @@ from eduweave.operators.harmonize import (
 from eduweave.operators.indicators import (
     all_indicators,
     cell_estimates,
+    completion_by_cohort,
     fixed_universe_specs,
     indicator,
+    intersectional_estimates,
     person_profiles,
     suppress_small_cells,
     survey_weighted_mean,
 )
 from eduweave.operators.recode import (
     RECODE_COLUMNS,
+    codes_to_null,
     recode_attendance,
     recode_disability,
     recode_grade,
@@ -66,6 +69,8 @@ TOOL_VERSION = __version__
 LATE_LAG_DAYS = 30
 MERGE_CUTOFF = "2022-01-01 00:00:00"
 EXPORT_FORMAT = "both"
+#: Codes for "not applicable" and "unknown" in the text layout's mics surveys.
+MICS_MISSING_CODES = {"attend": [8], "literacy": [9], "grade": [99]}
 
 
 def _tables(spark: SparkSession, folder: str) -> SurveyTables:
@@ -93,6 +98,16 @@ def catalog_validate(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.catalog_validate(_tables(spark, folder).catalog)
 
 
+def control_file_report(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of a CSV control file with the rules it breaks; those without errors are accepted.
+
+    ``row_no`` is the record's row in a spreadsheet, with the header as row 1.
+    """
+    return catalog.catalog_report(readers.read_control_file(spark, path)).select(
+        (F.col("line_no") + 1).cast("int").alias("row_no"), "survey_id", "country_iso3", "country_name",
+        "survey_year", "survey_name", "file_path", "indicators", "notes", "errors")
+
+
 def catalog_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Valid surveys of the selected countries requesting any selected indicator."""
     valid = catalog.valid_catalog(_tables(spark, folder).catalog)
@@ -489,13 +504,46 @@ def incremental_estimates_merge(spark: SparkSession, folder: str, cutoff: str =
 
 
 def publish_history_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate history with this run's estimates upserted."""
+    """Estimate history with this run's estimates upserted, as stored for the next run."""
     t, _, est = _estimates(spark, folder)
-    return publish.upsert_history(t.history, est)
+    return publish.append_history(spark, stored(spark, est, "estimates"), scratch_folder(spark, "history"), t.history)
+
+
+def backfill_rounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimates that moved since the round before, with all rounds worked through in year order."""
+    t, _, est = _estimates(spark, folder)
+    return publish.backfill_rounds(spark, est, scratch_folder(spark, "history"), t.history)
 
 
 # Analyses -----------------------------------------------------------------
 
+def intersectional_estimates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every indicator for crossed groups of sex, location and wealth."""
+    t = _tables(spark, folder)
+    s = survey_settings(t.catalog)
+    return intersectional_estimates(harmonize(t, s), s.table)
+
+
+def completion_by_cohort_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Completion rates of past years, from the older cohorts of each survey."""
+    t = _tables(spark, folder)
+    s = survey_settings(t.catalog)
+    return completion_by_cohort(harmonize(t, s), s.table)
+
+
+def register_recode_set(spark: SparkSession, folder: str) -> DataFrame:
+    """All indicators, with a recode set added for the family of surveys that has none."""
+    t = _tables(spark, folder)
+    s = survey_settings(t.catalog, {"mics": codes_to_null(MICS_MISSING_CODES)})
+    return all_indicators(harmonize(t, s), s.table)
+
+
+def undocumented_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Values of labelled variables that the codebook doesn't define."""
+    t = _tables(spark, folder)
+    return audit.undocumented_codes(t.labels, t.persons, t.households)
+
+
 def disability_disaggregation(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     s = survey_settings(t.catalog)
