@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by NN-descent and greedy graph search.
 
-NN-descent starts from rough neighbours, found among random groups of vectors,
-and improves them by joins: neighbours of one node are likely neighbours of
-each other, so each node compares all its neighbours and tells them of closer
-ones. Queries then walk the graph greedily: from the best nodes seen so far to
+NN-descent starts from rough neighbours, found among groups of vectors on the
+same sides of some planes, and improves them by joins: neighbours of one node
+are likely neighbours of each other, so each node compares all its neighbours
+and tells them of closer ones, until the lists settle. Queries then walk the graph greedily: from the best nodes seen so far to
 their neighbours, until nothing closer turns up.
 
 Equal vectors are one node, so that many copies of a vector can't fill each
@@ -23,7 +23,10 @@ from eduweave.session import stored
 
 NEIGHBOURS = 32
 GROUP_NODES = 4096
-ROUNDS = 3
+GROUPINGS = 4
+PLANES = 32
+SETTLED = 0.001
+BLOCK = 512
 BEAM = 128
 ENTRIES = 512
 
@@ -51,42 +54,89 @@ def _nearest(links: DataFrame, count: int, by: str = "a") -> DataFrame:
     return links.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).drop("rank")
 
 
-def neighbour_graph(spark: SparkSession, nodes: DataFrame, neighbours: int = NEIGHBOURS, rounds: int = ROUNDS,
+def neighbour_graph(spark: SparkSession, nodes: DataFrame, neighbours: int = NEIGHBOURS, settled: float = SETTLED,
                     group_nodes: int = GROUP_NODES) -> DataFrame:
-    """Links (a, b, distance) from each node (id, vector) to about its nearest others."""
-    groups = max(1, -(-nodes.count() // group_nodes))
+    """Links (a, b, distance) from each node (id, vector) to about its nearest others.
+
+    Up to ``group_nodes`` nodes are all compared with each other. With more, joins
+    go on until one changes no more than the share ``settled`` of the links.
+    """
+    count = nodes.count()
+    if count <= group_nodes:
+        found = nodes.repartition(1).mapInPandas(_within(neighbours, group_nodes), "a long, b long, distance double")
+        return stored(spark, found, "graph")
+    ends = nodes.orderBy(F.xxhash64(F.lit(1), "id"), "id").limit(16 * PLANES).toPandas()
+    tasks = min(-(-count // group_nodes), int(spark.conf.get("spark.sql.shuffle.partitions")))
     links = None
-    for seed in (1, 2):
-        dealt = nodes.withColumn("part", F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(groups)))
-        found = dealt.groupBy("part").applyInPandas(_within(neighbours), "a long, b long, distance double")
+    for seed in range(GROUPINGS):
+        dealt = nodes.mapInPandas(_sided(_matrix(ends["vector"]), seed), "id long, vector array<double>, sides long")
+        dealt = dealt.repartitionByRange(tasks, "sides", "id").sortWithinPartitions("sides", "id")
+        found = dealt.mapInPandas(_within(neighbours, group_nodes), "a long, b long, distance double")
         links = found if links is None else links.unionByName(found)
-    links = stored(spark, _nearest(links.distinct(), neighbours), "graph")
-    for _ in range(rounds):
-        # Each node's own neighbours and the nearest of those that chose it, with their vectors
-        # and the distance that a new neighbour of theirs has to beat.
+    links = links.groupBy("a", "b").agg(F.min("distance").alias("distance"))
+    links = stored(spark, _nearest(links, neighbours), "graph")
+    met = links.select("a", "b", F.lit(False).alias("now")).limit(0)
+    changed = total = 1
+    while changed > settled * total:
+        # Each node's own neighbours and the nearest of those that chose it. Only pairs with
+        # one that wasn't there in the last round are still to be compared.
         back = _nearest(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "distance"), neighbours)
-        around = links.unionByName(back).distinct()
+        around = links.select("a", "b").unionByName(back.select("a", "b")).withColumn("now", F.lit(True))
+        around = around.unionByName(met).groupBy("a", "b").agg(F.max("now").alias("now"), F.min("now").alias("fresh"))
+        around = stored(spark, around.where("now").drop("now"), "around")
+        met = around.select("a", "b", F.lit(False).alias("now"))
+        around = around.withColumn("any", F.max("fresh").over(Window.partitionBy("a"))).where("any").drop("any")
+        # With their vectors and the distance that a new neighbour of theirs has to beat.
         worst = links.groupBy("a").agg(F.max("distance").alias("worst"), F.count("*").alias("n")).select(
             F.col("a").alias("id"), F.when(F.col("n") >= neighbours, F.col("worst")).alias("worst"))
         told = nodes.join(worst, "id", "left").withColumnRenamed("id", "b")
-        around = around.select("a", "b").join(told, "b").repartition("a").sortWithinPartitions("a")
+        around = around.join(told, "b").repartition("a").sortWithinPartitions("a")
         found = around.mapInPandas(_introduced(neighbours), "a long, b long, distance double")
-        links = stored(spark, _nearest(links.unionByName(found).dropDuplicates(["a", "b"]), neighbours), "graph")
+        links = links.withColumn("new", F.lit(False)).unionByName(found.withColumn("new", F.lit(True)))
+        links = links.groupBy("a", "b").agg(F.min("distance").alias("distance"), F.min("new").alias("new"))
+        links = stored(spark, _nearest(links, neighbours), "graph")
+        changed, total = links.agg(F.count_if("new"), F.count("*")).first()
+        links = links.drop("new")
     return links
 
 
-def _within(neighbours: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """The nearest others of each node within a group."""
-    def within(group: pd.DataFrame) -> pd.DataFrame:
+def _sided(ends: np.ndarray, seed: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Adds ``sides``: on which side of planes, each midway between two of ``ends``, a node lies."""
+    one, other = ends[np.random.default_rng(seed).integers(0, len(ends), (2, PLANES))]
+    normals = one - other
+    offsets = (normals * (one + other) / 2).sum(1)
+
+    def sided(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(sides=(_matrix(batch["vector"]) @ normals.T > offsets) @ (1 << np.arange(PLANES)[::-1])
+                               if len(batch) else 0)
+
+    return sided
+
+
+def _within(neighbours: int, group_nodes: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The nearest others of each node within groups of consecutive nodes."""
+    def within(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            rest = batch if rest is None else pd.concat([rest, batch])
+            while len(rest) >= 2 * group_nodes:
+                yield from compared(rest.iloc[:group_nodes])
+                rest = rest.iloc[group_nodes:]
+        if rest is not None:
+            half = len(rest) if len(rest) <= group_nodes else len(rest) // 2
+            yield from compared(rest.iloc[:half])
+            yield from compared(rest.iloc[half:])
+
+    def compared(group: pd.DataFrame) -> Iterator[pd.DataFrame]:
         ids, vectors = group["id"].to_numpy(), _matrix(group["vector"])
         count = min(neighbours, len(ids) - 1)
-        if count < 1:
-            return pd.DataFrame({"a": [], "b": [], "distance": []})
-        near = _distances(vectors, vectors)
-        np.fill_diagonal(near, np.inf)
-        best = np.argpartition(near, count - 1, axis=1)[:, :count]
-        return pd.DataFrame({"a": np.repeat(ids, count), "b": ids[best].ravel(),
-                             "distance": np.take_along_axis(near, best, 1).ravel()})
+        for at in range(0, len(ids) if count > 0 else 0, BLOCK):
+            near = _distances(vectors[at:at + BLOCK], vectors)
+            near[np.arange(len(near)), at + np.arange(len(near))] = np.inf
+            best = np.argpartition(near, count - 1, axis=1)[:, :count]
+            yield pd.DataFrame({"a": np.repeat(ids[at:at + BLOCK], count), "b": ids[best].ravel(),
+                                "distance": np.take_along_axis(near, best, 1).ravel()})
 
     return within
 
@@ -106,12 +156,13 @@ def _introduced(neighbours: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
         ids, vectors, worst = rows["b"].to_numpy(), _matrix(rows["vector"]), rows["worst"].fillna(np.inf).to_numpy()
+        fresh = rows["fresh"].to_numpy()
         starts = np.flatnonzero(np.concatenate([[True], np.diff(rows["a"].to_numpy()) != 0]))
         found = []
         for i, j in zip(starts, [*starts[1:], len(ids)], strict=True):
             near = _distances(vectors[i:j], vectors[i:j])
             np.fill_diagonal(near, np.inf)
-            x, y = np.nonzero(near < worst[i:j, None])
+            x, y = np.nonzero((near < worst[i:j, None]) & (fresh[i:j, None] | fresh[i:j]))
             found.append((ids[i + x], ids[i + y], near[x, y]))
         a, b, distance = (np.concatenate(column) for column in zip(*found, strict=True))
         new = pd.DataFrame({"a": a, "b": b, "distance": distance}).drop_duplicates(["a", "b"])
