@@ -39,9 +39,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' tokens, placed in training sequences."""
+    """The documents' tokens (``ids``), placed in training sequences."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.packed_sequences(spark, docs, tokenizer, keep=["doc_id", "source", "lang"])
+    return packing.packed_sequences(spark, docs, tokenizer, keep=["doc_id", "source", "lang"], with_ids=True)
 
 
 STAGES = [
