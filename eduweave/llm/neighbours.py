@@ -182,7 +182,9 @@ def graph_search(spark: SparkSession, queries: DataFrame, nodes: DataFrame, grap
                  beam: int = BEAM, entries: int = ENTRIES) -> DataFrame:
     """(a, b, distance): the ``beam`` nearest nodes b found for each query (a, target).
 
-    Every query starts at the nearest few of ``entries`` nodes, chosen by hash.
+    The queries are nodes of the graph. Each starts at its own node, which lies among
+    its neighbours however many clusters there are, and at the nearest few of
+    ``entries`` nodes, chosen by hash. It follows links both ways.
     """
     start = nodes.orderBy(F.xxhash64("id"), "id").limit(entries).toPandas()
     ids, vectors = start["id"].to_numpy(), _matrix(start["vector"])
@@ -195,11 +197,15 @@ def graph_search(spark: SparkSession, queries: DataFrame, nodes: DataFrame, grap
             yield pd.DataFrame({"a": np.repeat(batch["a"].to_numpy(), count), "b": ids[best].ravel(),
                                 "distance": np.take_along_axis(near, best, 1).ravel()})
 
-    lists = graph.groupBy("a").agg(F.collect_list("b").alias("next")).withColumnRenamed("a", "b")
+    back = _nearest(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "distance"), NEIGHBOURS)
+    both = graph.select("a", "b").unionByName(back.select("a", "b")).distinct()
+    lists = both.groupBy("a").agg(F.collect_list("b").alias("next")).withColumnRenamed("a", "b")
     lists = stored(spark, nodes.withColumnRenamed("id", "b").join(lists, "b", "left"), "adjacency")
     if not len(ids):
         return lists.select(F.col("b").alias("a"), "b", F.lit(0.0).alias("distance")).limit(0)
-    seen = queries.mapInPandas(entered, "a long, b long, distance double").withColumn("open", F.lit(True))
+    seen = queries.mapInPandas(entered, "a long, b long, distance double")
+    seen = seen.unionByName(queries.select("a", F.col("a").alias("b"), F.lit(0.0).alias("distance")))
+    seen = seen.groupBy("a", "b").agg(F.min("distance").alias("distance")).withColumn("open", F.lit(True))
     seen = stored(spark, seen, "beam")
     while not seen.where("open").isEmpty():
         new = seen.where("open").select("a", "b").join(lists.select("b", "next"), "b")

@@ -20,3 +20,15 @@ def test_joins_go_on_until_the_lists_settle(spark):
     true = {(i, int(j)) for i, row in enumerate(np.argpartition(near, 9, axis=1)[:, :10]) for j in row}
     found = {(row["a"], row["b"]) for row in graph.collect()}
     assert len(found & true) / len(true) > 0.95
+
+
+def test_search_reaches_clusters_without_an_entry(spark):
+    rng = np.random.default_rng(2)
+    vectors = np.repeat(rng.normal(0, 100, (12, 5)), 40, axis=0) + rng.normal(size=(480, 5))
+    nodes = table(spark, vectors)
+    graph = neighbours.neighbour_graph(spark, nodes, neighbours=8)
+    queries = nodes.where("id % 40 = 0").selectExpr("id as a", "vector as target")
+    found = {(row["a"], row["b"]) for row in neighbours.graph_search(spark, queries, nodes, graph, 20, 2).collect()}
+    for query in range(0, 480, 40):
+        near = np.argsort(((vectors - vectors[query]) ** 2).sum(1))[:10]
+        assert {(query, int(i)) for i in near} <= found
