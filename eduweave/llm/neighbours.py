@@ -191,11 +191,12 @@ def graph_search(spark: SparkSession, queries: DataFrame, nodes: DataFrame, grap
 
     def entered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            near = _distances(_matrix(batch["target"]), vectors)
+            targets = _matrix(batch["target"])
+            near = _distances(targets, vectors)
             count = min(8, len(ids))
             best = np.argpartition(near, count - 1, axis=1)[:, :count]
-            yield pd.DataFrame({"a": np.repeat(batch["a"].to_numpy(), count), "b": ids[best].ravel(),
-                                "distance": np.take_along_axis(near, best, 1).ravel()})
+            exact = np.sqrt(((np.repeat(targets, count, axis=0) - vectors[best.ravel()]) ** 2).sum(1))
+            yield pd.DataFrame({"a": np.repeat(batch["a"].to_numpy(), count), "b": ids[best].ravel(), "distance": exact})
 
     back = _nearest(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "distance"), NEIGHBOURS)
     both = graph.select("a", "b").unionByName(back.select("a", "b")).distinct()

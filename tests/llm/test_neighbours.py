@@ -32,3 +32,11 @@ def test_search_reaches_clusters_without_an_entry(spark):
     for query in range(0, 480, 40):
         near = np.argsort(((vectors - vectors[query]) ** 2).sum(1))[:10]
         assert {(query, int(i)) for i in near} <= found
+
+
+def test_scores_are_exact_far_from_the_origin(spark):
+    vectors = np.random.default_rng(3).normal(10_000, 1, (200, 4))
+    rows = neighbours.nearest(spark, table(spark, vectors), "id % 50 = 0", key="id", vector="vector").collect()
+    assert len(rows) == 40
+    for row in rows:
+        assert abs(row["score"] - np.sqrt(((vectors[row["query_id"]] - vectors[row["id"]]) ** 2).sum())) < 1e-12
