@@ -129,14 +129,16 @@ def _within(neighbours: int, group_nodes: int) -> Callable[[Iterator[pd.DataFram
             yield from compared(rest.iloc[half:])
 
     def compared(group: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        group = group.sort_values("id")
         ids, vectors = group["id"].to_numpy(), _matrix(group["vector"])
         count = min(neighbours, len(ids) - 1)
         for at in range(0, len(ids) if count > 0 else 0, BLOCK):
             near = _distances(vectors[at:at + BLOCK], vectors)
             near[np.arange(len(near)), at + np.arange(len(near))] = np.inf
-            best = np.argpartition(near, count - 1, axis=1)[:, :count]
-            yield pd.DataFrame({"a": np.repeat(ids[at:at + BLOCK], count), "b": ids[best].ravel(),
-                                "distance": np.take_along_axis(near, best, 1).ravel()})
+            edge = np.partition(near, count - 1, axis=1)[:, count - 1:count]
+            below, tied = near < edge, near == edge
+            x, y = np.nonzero(below | tied & (tied.cumsum(1) <= count - below.sum(1, keepdims=True)))
+            yield pd.DataFrame({"a": ids[at + x], "b": ids[y], "distance": near[x, y]})
 
     return within
 
@@ -162,11 +164,11 @@ def _introduced(neighbours: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[
         for i, j in zip(starts, [*starts[1:], len(ids)], strict=True):
             near = _distances(vectors[i:j], vectors[i:j])
             np.fill_diagonal(near, np.inf)
-            x, y = np.nonzero((near < worst[i:j, None]) & (fresh[i:j, None] | fresh[i:j]))
+            x, y = np.nonzero((near <= worst[i:j, None]) & (fresh[i:j, None] | fresh[i:j]))
             found.append((ids[i + x], ids[i + y], near[x, y]))
         a, b, distance = (np.concatenate(column) for column in zip(*found, strict=True))
         new = pd.DataFrame({"a": a, "b": b, "distance": distance}).drop_duplicates(["a", "b"])
-        return new.sort_values("distance").groupby("a").head(neighbours)
+        return new.sort_values(["distance", "b"]).groupby("a").head(neighbours)
 
     return introduced
 
@@ -229,9 +231,14 @@ def nearest(spark: SparkSession, rows: DataFrame, chosen: str, count: int = 10,
     """
     points = usable(rows.where(F.col(key).isNotNull()), key, vector).distinct()
     # + 0.0 makes negative zeros equal to others.
-    points = points.withColumn("node", F.xxhash64(F.transform("vector", lambda x: x + F.lit(0.0))))
+    points = points.withColumn("hash", F.xxhash64(F.transform("vector", lambda x: x + F.lit(0.0))))
     points = stored(spark, points, "points")
-    nodes = stored(spark, points.groupBy(F.col("node").alias("id")).agg(F.first("vector").alias("vector")), "nodes")
+    # Nodes are numbered by their smallest keys, so that ties go to those wherever a list is cut.
+    nodes = points.groupBy("hash").agg(F.min("id").alias("least"), F.first("vector").alias("vector"))
+    nodes = nodes.orderBy("least", "hash").select(F.monotonically_increasing_id().alias("id"), "hash", "vector")
+    nodes = stored(spark, nodes, "nodes")
+    points = stored(spark, points.join(nodes.select("hash", F.col("id").alias("node")), "hash").drop("hash"), "points")
+    nodes = nodes.drop("hash")
     graph = neighbour_graph(spark, nodes)
     queries = points.where(F.expr(chosen.replace(key, "id")))
     targets = queries.groupBy(F.col("node").alias("a")).agg(F.first("vector").alias("target"))

@@ -40,3 +40,11 @@ def test_scores_are_exact_far_from_the_origin(spark):
     assert len(rows) == 40
     for row in rows:
         assert abs(row["score"] - np.sqrt(((vectors[row["query_id"]] - vectors[row["id"]]) ** 2).sum())) < 1e-12
+
+
+def test_ties_go_to_the_smaller_key(spark):
+    # All vectors lie equally far from each other, and there are more than a search keeps.
+    rows = neighbours.nearest(spark, table(spark, np.eye(200)), "id % 50 = 0", key="id", vector="vector").collect()
+    for query in range(0, 200, 50):
+        found = [row["id"] for row in sorted(rows, key=lambda r: r["rank"]) if row["query_id"] == query]
+        assert found == [i for i in range(11) if i != query][:10]
