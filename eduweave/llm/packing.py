@@ -11,6 +11,7 @@ places in the plan.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import zlib
@@ -18,17 +19,20 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eduweave.llm.columns import packed, unpacked
 from eduweave.session import stored
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
-PIECE = "array<struct<piece: int, start: long, length: long, ids_crc32: long, ids: array<int>>>"
+PIECE = "piece int, start long, length long, ids_crc32 long"
+#: Bytes of text whose pieces are held at once.
+BATCH_BYTES = 1 << 20
 
 #: How a byte-level tokenizer splits a text before merging; possessive, so long runs need no stack.
 SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
@@ -116,6 +120,7 @@ def best_fit_plan(counts: dict[int, int], capacity: int = CAPACITY) -> list[Plac
     return plan
 
 
+@functools.lru_cache(maxsize=1)
 def byte_level_encoding(file: str) -> tiktoken.Encoding:
     """The tokenizer of a byte-level BPE file (JSON), in a faster implementation with the same ids.
 
@@ -136,12 +141,35 @@ def byte_level_encoding(file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=names)
 
 
-def cut_pieces(ids: np.ndarray, capacity: int, with_ids: bool) -> list[tuple]:
-    """A document's pieces; only the first may be shorter than a sequence if it is cut."""
-    first = len(ids) % capacity or min(len(ids), capacity)
-    edges = [0, *range(first, len(ids) + 1, capacity)]
-    return [(i, a, b - a, zlib.crc32(ids[a:b].astype("<u4").tobytes()), ids[a:b].astype(np.int32) if with_ids else None)
-            for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False))]
+def piece_spans(n_ids: int, capacity: int) -> list[tuple[int, int]]:
+    """Where a document's pieces begin and end; only the first may be shorter than a sequence if it is cut."""
+    edges = [0, *range(n_ids % capacity or min(n_ids, capacity), n_ids + 1, capacity)]
+    return list(zip(edges, edges[1:], strict=False))
+
+
+def text_batches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch of documents in parts with about ``BATCH_BYTES`` bytes of text, or one longer document."""
+    sizes = np.cumsum([0 if text is None else len(text) for text in batch["text"].cast(pa.binary()).to_pylist()])
+    at = 0
+    while at < len(sizes):
+        past = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + BATCH_BYTES, "right")))
+        yield batch.slice(at, past - at)
+        at = past
+
+
+def token_pieces(batch: pa.RecordBatch, encoding: tiktoken.Encoding, capacity: int, with_ids: bool) -> pa.RecordBatch:
+    """The pieces of the documents in ``batch`` (row, text), each beside its document's ``row``."""
+    ids = [np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), np.uint32(END_OF_DOCUMENT)).astype("<u4")
+           for text in batch["text"].to_pylist()]
+    rows = [(i, piece, a, b - a, zlib.crc32(own[a:b].tobytes())) for i, own in enumerate(ids)
+            for piece, (a, b) in enumerate(piece_spans(len(own), capacity))]
+    at, piece, start, length, crc32 = (np.array(column, np.int64) for column in zip(*rows, strict=True))
+    columns = {"row": batch["row"].take(pa.array(at)), "piece": pa.array(piece, pa.int32()), "start": start,
+               "length": length, "ids_crc32": crc32}
+    if with_ids:
+        offsets = pa.array(np.append(0, np.cumsum(length)), pa.int32())
+        columns["ids"] = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids).astype(np.int32)))
+    return pa.RecordBatch.from_pydict(columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tokenizer: str, text: str = "text",
@@ -157,16 +185,16 @@ def packed_sequences(spark: SparkSession, docs: DataFrame, tokenizer: str, text:
     with open(tokenizer, encoding="utf-8") as file:
         shared = spark.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf(PIECE)
-    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = byte_level_encoding(shared.value)
-        for texts in batches:
-            yield pd.Series([cut_pieces(np.append(
-                encoding.encode_to_numpy(text or "", allowed_special="all"), np.uint32(END_OF_DOCUMENT)),
-                capacity, with_ids) for text in texts])
-
-    df = packed(docs, keep, piece=pieces(F.col(text))).select("row", F.explode("piece").alias("piece"))
-    df = df.select("row", "piece.*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at"))
+        for batch in batches:
+            for part in text_batches(batch):
+                yield token_pieces(part, encoding, capacity, with_ids)
+
+    df = packed(docs, keep, text=F.col(text))
+    found = StructType.fromDDL(PIECE + ", ids array<int>" * with_ids)
+    df = df.mapInArrow(pieces, StructType([df.schema["row"], *found]))
+    df = df.select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at"))
     df = stored(spark, df, "token-pieces")
 
     # The rank of a piece among those of its length: its rank in its part, after all earlier parts.
