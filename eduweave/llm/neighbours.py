@@ -58,13 +58,12 @@ def neighbour_graph(spark: SparkSession, nodes: DataFrame, neighbours: int = NEI
                     group_nodes: int = GROUP_NODES) -> DataFrame:
     """Links (a, b, distance) from each node (id, vector) to about its nearest others.
 
-    Up to ``group_nodes`` nodes are all compared with each other. With more, joins
-    go on until one changes no more than the share ``settled`` of the links.
+    The first links come from groups of up to twice ``group_nodes`` nodes. Joins go on until one
+    changes no more than the share ``settled`` of the links.
     """
     count = nodes.count()
-    if count <= group_nodes:
-        found = nodes.repartition(1).mapInPandas(_within(neighbours, group_nodes), "a long, b long, distance double")
-        return stored(spark, found, "graph")
+    if not count:
+        return spark.createDataFrame([], "a long, b long, distance double")
     ends = nodes.orderBy(F.xxhash64(F.lit(1), "id"), "id").limit(16 * PLANES).toPandas()
     tasks = min(-(-count // group_nodes), int(spark.conf.get("spark.sql.shuffle.partitions")))
     links = None
@@ -86,10 +85,14 @@ def neighbour_graph(spark: SparkSession, nodes: DataFrame, neighbours: int = NEI
         around = stored(spark, around.where("now").drop("now"), "around")
         met = around.select("a", "b", F.lit(False).alias("now"))
         around = around.withColumn("any", F.max("fresh").over(Window.partitionBy("a"))).where("any").drop("any")
-        # With their vectors and the distance that a new neighbour of theirs has to beat.
-        worst = links.groupBy("a").agg(F.max("distance").alias("worst"), F.count("*").alias("n")).select(
-            F.col("a").alias("id"), F.when(F.col("n") >= neighbours, F.col("worst")).alias("worst"))
-        told = nodes.join(worst, "id", "left").withColumnRenamed("id", "b")
+        # With their vectors, the neighbours that they have, and the last of these, which a new one has to beat.
+        lists = links.groupBy("a").agg(F.max(F.struct("distance", "b")).alias("last"), F.collect_list("b").alias("known"))
+        full = F.size("known") >= neighbours
+        lists = lists.select(F.col("a").alias("id"), "known", F.when(full, F.col("last.distance")).alias("worst"),
+                             F.when(full, F.col("last.b")).alias("edge"))
+        told = nodes.join(lists, "id", "left").withColumnRenamed("id", "b").withColumns({
+            "known": F.coalesce("known", F.array().cast("array<long>")), "worst": F.coalesce("worst", F.lit(float("inf"))),
+            "edge": F.coalesce("edge", F.lit(-1))})
         around = around.join(told, "b").repartition("a").sortWithinPartitions("a")
         found = around.mapInPandas(_introduced(neighbours), "a long, b long, distance double")
         links = links.withColumn("new", F.lit(False)).unionByName(found.withColumn("new", F.lit(True)))
@@ -157,14 +160,15 @@ def _introduced(neighbours: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[
             yield compared(rest)
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, vectors, worst = rows["b"].to_numpy(), _matrix(rows["vector"]), rows["worst"].fillna(np.inf).to_numpy()
-        fresh = rows["fresh"].to_numpy()
+        ids, vectors, known = rows["b"].to_numpy(), _matrix(rows["vector"]), rows["known"].to_numpy()
+        fresh, worst, edge = (rows[name].to_numpy()[:, None] for name in ("fresh", "worst", "edge"))
         starts = np.flatnonzero(np.concatenate([[True], np.diff(rows["a"].to_numpy()) != 0]))
         found = []
         for i, j in zip(starts, [*starts[1:], len(ids)], strict=True):
             near = _distances(vectors[i:j], vectors[i:j])
             np.fill_diagonal(near, np.inf)
-            x, y = np.nonzero((near <= worst[i:j, None]) & (fresh[i:j, None] | fresh[i:j]))
+            better = (near < worst[i:j]) | (near == worst[i:j]) & (ids[i:j] < edge[i:j])
+            x, y = np.nonzero(better & (fresh[i:j] | fresh[i:j].T) & ~_listed(ids[i:j], known[i:j]))
             found.append((ids[i + x], ids[i + y], near[x, y]))
         a, b, distance = (np.concatenate(column) for column in zip(*found, strict=True))
         new = pd.DataFrame({"a": a, "b": b, "distance": distance}).drop_duplicates(["a", "b"])
@@ -173,6 +177,17 @@ def _introduced(neighbours: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[
     return introduced
 
 
+def _listed(ids: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """For each of some nodes, which of them its list of neighbours already holds."""
+    order = np.argsort(ids)
+    held, owner = np.concatenate(known), np.repeat(np.arange(len(ids)), [len(own) for own in known])
+    place = order[np.minimum(np.searchsorted(ids, held, sorter=order), len(ids) - 1)]
+    same = ids[place] == held
+    found = np.zeros((len(ids), len(ids)), bool)
+    found[owner[same], place[same]] = True
+    return found
+
+
 def _measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Exact distances between the two vectors of each row."""
     for batch in batches:
