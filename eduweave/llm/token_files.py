@@ -13,6 +13,7 @@ repeated task left behind aren't in it and don't count.
 from __future__ import annotations
 
 import functools
+import json
 import os
 import shutil
 import tempfile
@@ -37,6 +38,9 @@ NO_KEY = -(1 << 63)
 #: Characters of a text that are split into words at once, and of remembered words.
 BLOCK = 1 << 20
 REMEMBERED = 24 << 20
+#: Words that are encoded together.
+TOGETHER = 200
+MARKS = tuple(",.;:!?")
 #: Bytes of ids that a reading task hands on at once.
 BATCH_BYTES = 8 << 20
 SHARDS = "part int, number int, name string, width int, documents long, ids long"
@@ -46,7 +50,8 @@ class WordIds:
     """Ids of whole texts by a tokenizer file (JSON), without special tokens around them.
 
     If the tokenizer drops white space, words are encoded on their own, so that
-    each different word is encoded once while it is remembered.
+    each different word is encoded once while it is remembered. If it also marks the
+    ends of words, many are encoded together and told apart by that.
     """
 
     def __init__(self, file: str) -> None:
@@ -54,6 +59,9 @@ class WordIds:
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         one, other, both = self._encoded(["a", "b", " a  b\n"])
         self.by_word = one + other == both
+        mark = json.loads(file)["model"].get("end_of_word_suffix") or None
+        self.ends = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if mark and token.endswith(mark)]] = True
         self.known: dict[str, bytes] = {}
         self.size = 0
 
@@ -61,6 +69,21 @@ class WordIds:
         return [np.array(found.ids, self.type).tobytes()
                 for found in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words."""
+        plain = [word for word in words if word.isalpha()] if self.ends.any() else []
+        for at in range(0, len(plain), TOGETHER):
+            part = plain[at:at + TOGETHER]
+            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids)
+            ends = ((np.flatnonzero(self.ends[ids]) + 1) * self.type.itemsize).tolist()
+            data = ids.astype(self.type).tobytes()
+            # Some letters fall apart when they change case; such words are encoded one by one below.
+            if len(ends) == len(part):
+                self.known.update(zip(part, (data[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
+        rest = [word for word in words if word not in self.known]
+        self.known.update(zip(rest, self._encoded(rest), strict=True))
+        self.size += sum(map(len, words)) + 16 * len(words)
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as bytes of ``type``."""
         if not self.by_word:
@@ -75,9 +98,12 @@ class WordIds:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if self.size > REMEMBERED:
             self.known, self.size = {}, 0
-        new = list(set().union(*split) - self.known.keys())
-        self.known.update(zip(new, self._encoded(new), strict=True))
-        self.size += sum(map(len, new)) + 16 * len(new)
+        new = set().union(*split) - self.known.keys()
+        # A letter and a mark after it are always apart, so the word without the mark will do.
+        ended = [word for word in new if word[-1:] in MARKS and word[-2:-1].isalpha()] if self.ends.any() else []
+        stems = {word[:-1] for word in ended}
+        self._learn(list((new - set(ended) | stems | {*MARKS}) - self.known.keys()))
+        self.known.update((word, self.known[word[:-1]] + self.known[word[-1]]) for word in ended)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
