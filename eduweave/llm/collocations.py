@@ -19,7 +19,8 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,10 +34,10 @@ SCALE = 2_000_000
 TOP = 2000
 SAMPLE_SHARE = 1 / 16
 SAMPLE_COUNT = 2
-FILTER_BITS = 27
+FILTER_BITS = 26
 #: Bytes of text that are split at once, and keys that are counted before they are handed on.
-BLOCK = 1 << 21
-WAITING_KEYS = 1 << 22
+BLOCK = 1 << 20
+WAITING_KEYS = 1 << 20
 
 WORD, SPACE, BREAK = 0, 1, 2
 KINDS = np.zeros(256, np.uint8)
@@ -124,7 +125,7 @@ class KeySet:
 
     @staticmethod
     def of(keys: DataFrame) -> KeySet:
-        """The set of the column ``key``. Spark puts the bits together; the driver gets 16 MB at most."""
+        """The set of the column ``key``. Spark puts the bits together; the driver gets 8 MB at most."""
         place = F.pmod("key", F.lit(1 << FILTER_BITS)) + 1
         parts = keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
             F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
@@ -172,23 +173,25 @@ def beyond_border(proposed: KeySet, frequent: KeySet) -> Choice:
     return choice
 
 
-def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[Block]:
-    """The words of all texts, those of one language and batch together."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    """The words of all texts (lang, text), those of one language and batch together."""
     for batch in batches:
-        for lang, texts in batch.groupby("lang")["text"]:
-            waiting, size = [], 0
-            for text in [*texts, None]:
+        for lang in batch["lang"].unique():
+            texts, waiting, size = batch["text"].filter(pa.compute.equal(batch["lang"], lang)).cast(pa.binary()), [], 0
+            for at in range(len(texts) + 1):
+                text = texts[at].as_py() if at < len(texts) else None
                 if waiting and (text is None or size + len(text) > BLOCK):
-                    # A line break between texts keeps phrases within them. Only A to Z have another case in bytes.
-                    yield from word_blocks(lang, "\n".join(waiting).encode().lower())
+                    # A line break between texts keeps phrases within them. Of bytes, only A to Z have another case.
+                    yield from word_blocks(lang.as_py(), b"\n".join(waiting).lower())
                     waiting, size = [], 0
-                waiting.append(text)
-                size += len(text or "")
+                if text is not None:
+                    waiting.append(text)
+                    size += len(text)
 
 
 def frequent_keys(texts: DataFrame, choice: Choice, min_count: int) -> DataFrame:
     """Keys of the chosen phrases of ``texts`` (lang, text) that occur ``min_count`` times or more."""
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
         for block in _blocks(batches):
             keys = phrase_keys(block) if len(block.starts) else []
@@ -200,17 +203,17 @@ def frequent_keys(texts: DataFrame, choice: Choice, min_count: int) -> DataFrame
         if waiting:
             yield summed(waiting)
 
-    def summed(waiting: list[np.ndarray]) -> pd.DataFrame:
+    def summed(waiting: list[np.ndarray]) -> pa.RecordBatch:
         keys, n = np.unique(np.concatenate(waiting), return_counts=True)
-        return pd.DataFrame({"key": keys.view(np.int64), "n": n})
+        return pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "n": n})
 
-    counts = texts.mapInPandas(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    counts = texts.mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     return counts.where(F.col("n") >= min_count).select("key")
 
 
 def counted_phrases(texts: DataFrame, chosen: KeySet) -> DataFrame:
     """(lang, phrase, size, n): how often the chosen phrases occur. The empty phrase, of size 0, stands for all words."""
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
             rows = [("", 0, len(block.starts) - block.seen)]
             parts = None
@@ -222,10 +225,11 @@ def counted_phrases(texts: DataFrame, chosen: KeySet) -> DataFrame:
                 words = [[block.data[a:b] for a, b in zip(*edge, strict=True)] for edge in edges]
                 rows += [(b" ".join(phrase).decode(), size, count)
                          for *phrase, count in zip(*words, n.tolist(), strict=True)]
-            frame = pd.DataFrame(rows, columns=["phrase", "size", "n"])
-            yield frame.assign(lang=block.lang)[["lang", "phrase", "size", "n"]]
+            phrases, sizes, counts = zip(*rows, strict=True)
+            yield pa.RecordBatch.from_pydict({"lang": [block.lang] * len(rows), "phrase": phrases,
+                                              "size": pa.array(sizes, pa.int32()), "n": counts})
 
-    counts = texts.mapInPandas(counted, "lang string, phrase string, size int, n long")
+    counts = texts.mapInArrow(counted, "lang string, phrase string, size int, n long")
     return counts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
 
 
