@@ -33,6 +33,8 @@ END_OF_DOCUMENT = 0
 PIECE = "piece int, start long, length long, ids_crc32 long"
 #: Bytes of text whose pieces are held at once.
 BATCH_BYTES = 1 << 20
+#: Pieces whose ids are listed at once.
+LISTED_ROWS = 1000
 
 #: How a byte-level tokenizer splits a text before merging; possessive, so long runs need no stack.
 SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
@@ -157,6 +159,27 @@ def text_batches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         at = past
 
 
+def id_type(encoding: tiktoken.Encoding) -> str:
+    """The smallest unsigned type for all ids."""
+    return "<u2" if encoding.max_token_value < 1 << 16 else "<u4"
+
+
+def listed_ids(df: DataFrame, file: str) -> DataFrame:
+    """``df`` with its last column, ``ids``, as lists of numbers instead of their bytes."""
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = id_type(byte_level_encoding(file))
+        for batch in batches:
+            for at in range(0, len(batch), LISTED_ROWS):
+                part = batch.slice(at, LISTED_ROWS)
+                data = part["ids"].to_pylist()
+                ends = np.cumsum([0, *map(len, data)]) // np.dtype(kind).itemsize
+                ids = pa.array(np.frombuffer(b"".join(data), kind).astype(np.int32))
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], lists], names=part.schema.names)
+
+    return df.mapInArrow(listed, StructType([*df.schema[:-1], *StructType.fromDDL("ids array<int>")]))
+
+
 def token_pieces(batch: pa.RecordBatch, encoding: tiktoken.Encoding, capacity: int, with_ids: bool) -> pa.RecordBatch:
     """The pieces of the documents in ``batch`` (row, text), each beside its document's ``row``."""
     ids = [np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), np.uint32(END_OF_DOCUMENT)).astype("<u4")
@@ -167,8 +190,9 @@ def token_pieces(batch: pa.RecordBatch, encoding: tiktoken.Encoding, capacity: i
     columns = {"row": batch["row"].take(pa.array(at)), "piece": pa.array(piece, pa.int32()), "start": start,
                "length": length, "ids_crc32": crc32}
     if with_ids:
-        offsets = pa.array(np.append(0, np.cumsum(length)), pa.int32())
-        columns["ids"] = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids).astype(np.int32)))
+        kind = id_type(encoding)
+        columns["ids"] = pa.array([ids[i][a:a + n].astype(kind).tobytes() for i, a, n in zip(at, start, length, strict=True)],
+                                  pa.binary())
     return pa.RecordBatch.from_pydict(columns)
 
 
@@ -192,7 +216,7 @@ def packed_sequences(spark: SparkSession, docs: DataFrame, tokenizer: str, text:
                 yield token_pieces(part, encoding, capacity, with_ids)
 
     df = packed(docs, keep, text=F.col(text))
-    found = StructType.fromDDL(PIECE + ", ids array<int>" * with_ids)
+    found = StructType.fromDDL(PIECE + ", ids binary" * with_ids)
     df = df.mapInArrow(pieces, StructType([df.schema["row"], *found]))
     df = df.select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at"))
     df = stored(spark, df, "token-pieces")
@@ -211,7 +235,8 @@ def packed_sequences(spark: SparkSession, docs: DataFrame, tokenizer: str, text:
     df = df.join(plan, "length").where((step >= 0) & (step < F.col("n")))
     df = df.withColumns({"sequence_id": F.col("first") + F.floor(step / F.col("per")),
                          "offset": F.col("base") + step % F.col("per") * F.col("length")})
-    return unpacked(df, "piece", "start", "length", "ids_crc32", *["ids"] * with_ids, "sequence_id", "offset")
+    df = unpacked(df, "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *["ids"] * with_ids)
+    return listed_ids(df, shared.value) if with_ids else df
 
 
 def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
