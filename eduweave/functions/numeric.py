@@ -58,6 +58,11 @@ def round_half_even(col: Column, places: int) -> Column:
     return F.rint(col * F.lit(scale)) / F.lit(scale)
 
 
+def short_decimals(col: Column, places: int) -> Column:
+    """Text of a number with at most ``places`` decimals and without zeros at the end."""
+    return F.regexp_replace(fixed_decimals(col, places), r"\.?0+$", "") if places else fixed_decimals(col, places)
+
+
 def fixed_decimals(col: Column, places: int) -> Column:
     """Text of a number with exactly ``places`` decimals and no grouping commas."""
     return F.regexp_replace(F.format_number(col, places), ",", "")

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eduweave.functions.labels import INDICATORS, lookup
+from eduweave.functions.labels import DEFINITION, INDICATORS, SDG_TARGET, lookup
 
 # The 31 control-file fields, in file order.
 CATALOG_FIELDS = [
@@ -241,6 +241,13 @@ def indicator_specs(valid: DataFrame) -> DataFrame:
             .select("survey_id", "indicator", "level", "age_min", "age_max", "min_grade"))
 
 
+def indicator_metadata(valid: DataFrame) -> DataFrame:
+    """The SDG target and definition of every indicator that a valid survey requests."""
+    rows = valid.select("survey_id", F.explode(F.array_distinct("indicators")).alias("indicator"))
+    return rows.select("survey_id", "indicator", lookup(SDG_TARGET, F.col("indicator")).alias("sdg_target"),
+                       lookup(DEFINITION, F.col("indicator")).alias("definition"))
+
+
 def variable_map(valid: DataFrame) -> DataFrame:
     """Per survey and concept: the configured source variable, its code and whether it is set.
 

@@ -145,6 +145,8 @@ def _survey_side(settings: Settings, frame_columns: list[str], layout: str) -> D
             cond = (F.lower(F.col(field)) == F.lit(name)) & available[name]
             expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
         index[field] = (expr if expr is not None else F.lit(None)).cast("int")
+    absent = F.filter(F.array(*(F.when(index[field].isNull(), F.lower(F.trim(field))) for field in REQUIRED_CONCEPTS)),
+                      lambda name: name.isNotNull())
     ready = F.lit(True)
     for field in REQUIRED_CONCEPTS:
         ready = ready & index[field].isNotNull()
@@ -155,7 +157,7 @@ def _survey_side(settings: Settings, frame_columns: list[str], layout: str) -> D
         F.coalesce(F.col("family") == "ghs", F.lit(False)).alias("_cfg_ghs"),
         *[F.col(c).alias("_code_" + c) for c in CODE_FIELDS],
         *[index[f].alias("_ix_" + f) for f in VARIABLE_FIELDS],
-        ready.alias("_ready"), supported.alias("_supported"))
+        ready.alias("_ready"), supported.alias("_supported"), F.array_sort(F.array_distinct(absent)).alias("_missing"))
 
 
 def _join_settings(frame: DataFrame, settings: Settings, layout: str,
@@ -171,7 +173,7 @@ def _join_settings(frame: DataFrame, settings: Settings, layout: str,
         side = side.filter(F.col("_supported"))
     if require:
         side = side.filter(F.col("_ready"))
-    side = side.drop("_ready", "_supported")
+    side = side.drop("_ready", "_supported", "_missing")
     # One row per valid survey: bounded by the catalog size checked in survey_settings.
     joined = frame.join(F.broadcast(side), frame["source_file"] == side["_cfg_source"])
     return joined.drop("_cfg_source")
@@ -332,7 +334,8 @@ def survey_readiness(tables: SurveyTables, settings: Settings | None = None) ->
     """Per valid survey: whether its source has rows and its required variables exist.
 
     Columns: survey_id, line_no, status ('ok', 'bad_format', 'missing_source',
-    'unsupported_family', 'missing_variable'), n_rows, n_cols.
+    'unsupported_family', 'missing_variable'), n_rows, n_cols and, for the last
+    status only, ``missing``: the required variables that the source lacks, in order.
     """
     settings = settings or survey_settings(tables.catalog)
     return reduce(DataFrame.unionByName, [_readiness(*part) for part in _recoded(tables, settings)])
@@ -351,8 +354,10 @@ def _readiness(tables: SurveyTables, settings: Settings) -> DataFrame:
                   .when(~F.col("_ready"), "missing_variable").otherwise("ok"))
         parts.append(joined.select(F.col("_cfg_line").alias("line_no"),
                                    F.col("_cfg_survey").alias("survey_id"), status.alias("status"),
-                                   F.col("n_rows"), F.lit(n_cols).alias("n_cols")))
+                                   F.col("n_rows"), F.lit(n_cols).alias("n_cols"),
+                                   F.when(status == "missing_variable", F.col("_missing")).alias("missing")))
     no_reader = (settings.table.filter(F.col("layout").isNull())
                  .select("line_no", "survey_id", F.lit("bad_format").alias("status"),
-                         F.lit(None).cast("long").alias("n_rows"), F.lit(None).cast("int").alias("n_cols")))
+                         F.lit(None).cast("long").alias("n_rows"), F.lit(None).cast("int").alias("n_cols"),
+                         F.lit(None).cast("array<string>").alias("missing")))
     return parts[0].unionByName(parts[1]).unionByName(no_reader)

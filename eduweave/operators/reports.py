@@ -143,7 +143,8 @@ def _gap(estimates: DataFrame, group: str, a: str, b: str, min_points: float) ->
              .groupBy("survey_id", "indicator", "level")
              .agg(F.max(F.when(F.col("group_value") == a, F.col("estimate"))).alias(a),
                   F.max(F.when(F.col("group_value") == b, F.col("estimate"))).alias(b)))
-    points = F.abs(F.col(a) - F.col(b)) * 100
+    # Estimates have four decimals, so a gap of exactly the limit isn't lost to binary fractions.
+    points = round_half_even(F.abs(F.col(a) - F.col(b)) * 100, 2)
     return (pairs.filter(F.col(a).isNotNull() & F.col(b).isNotNull() & (points >= min_points))
             .select("survey_id", "indicator", "level", a, b, points.alias("gap_points"),
                     F.when(F.col(a) > F.col(b), "higher").otherwise("lower").alias("direction")))

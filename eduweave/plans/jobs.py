@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from eduweave import __version__
 from eduweave.functions.numeric import as_integer, as_number
-from eduweave.operators import audit, catalog, quality, reports
+from eduweave.operators import audit, calibration, catalog, disclosure, imputation, precision, quality, reports
+from eduweave.operators.change import change_decomposition
 from eduweave.operators.harmonize import (
     CANONICAL_COLUMNS,
     Settings,
@@ -145,8 +146,11 @@ def scan_parquet(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def survey_readiness_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each valid survey can be processed, and if not, why."""
-    return survey_readiness(_tables(spark, folder))
+    """Whether each valid survey of the catalog or its draft can be processed, and if not, why."""
+    t = _tables(spark, folder)
+    draft = spark.read.parquet(os.path.join(folder, "catalog_draft.parquet"))
+    both = t.with_(catalog=t.catalog.unionByName(draft))
+    return survey_readiness(both).select("survey_id", "status", "missing")
 
 
 def survey_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -544,6 +548,61 @@ def undocumented_codes(spark: SparkSession, folder: str) -> DataFrame:
     return audit.undocumented_codes(t.labels, t.persons, t.households)
 
 
+def indicator_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """SDG target and definition of each survey's indicators."""
+    return catalog.indicator_metadata(catalog.valid_catalog(_tables(spark, folder).catalog))
+
+
+def _persons(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The canonical person table and the valid surveys."""
+    t = _tables(spark, folder)
+    s = survey_settings(t.catalog)
+    return harmonize(t, s), s.table
+
+
+def disclosure_safe_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Every indicator for crossed groups with each cell's status; the released ones are written as a table of their own."""
+    cells = stored(spark, disclosure.disclosure_safe_release(*_persons(spark, folder)), "cells")
+    released = cells.filter(F.col("status") == "released").drop("status")
+    released.write.parquet(scratch_folder(spark, "released"))
+    return cells
+
+
+def calibrated_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """All indicators by old and calibrated weights; each person's new weight and a report by survey are stored."""
+    canonical, valid = _persons(spark, folder)
+    canonical = stored(spark, canonical, "persons")
+    factors, _ = calibration.calibration_factors(canonical)
+    calibration.calibrated_weights(canonical, factors).write.partitionBy("survey_id").parquet(
+        scratch_folder(spark, "calibrated-weights"))
+    return calibration.calibrated_estimates(canonical, valid, factors)
+
+
+def small_area_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every indicator for each design stratum."""
+    return precision.small_area_estimates(*_persons(spark, folder))
+
+
+def equity_gap_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every wealth and location gap with its standard error."""
+    return precision.equity_gap_errors(*_persons(spark, folder))
+
+
+def change_decomposition_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each country's rates moved since its survey before."""
+    return change_decomposition(*_persons(spark, folder))
+
+
+def impute_missing_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """The answers filled in from donors; the completed persons and their estimates are stored."""
+    canonical, valid = _persons(spark, folder)
+    canonical = stored(spark, canonical, "persons")
+    imputed = stored(spark, imputation.imputed_answers(canonical), "imputed")
+    completed = stored(spark, imputation.completed_persons(canonical, imputed), "completed-persons")
+    all_indicators(completed, valid).write.parquet(scratch_folder(spark, "completed-estimates"))
+    return imputed
+
+
 def disability_disaggregation(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     s = survey_settings(t.catalog)
