@@ -478,7 +478,7 @@ def export_stored(spark: SparkSession, surveys: DataFrame, results: str, out: st
     counts = spark.createDataFrame([], "survey_id string, export string, n_rows long")
     for name in [fmt] if fmt in tables else tables:
         publish.write_export(tables[name](estimates, surveys, GENERATED_DATE, TOOL_VERSION), ids, f"{out}/{name}")
-        written = spark.read.option("header", True).csv(f"{out}/{name}")
+        written = spark.read.options(header=True, multiLine=True, escape='"').csv(f"{out}/{name}")
         counts = counts.unionByName(publish.export_counts(written, name))
     return counts
 

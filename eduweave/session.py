@@ -87,9 +87,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def parents_of(spark: SparkSession, pattern: str) -> list[str]:
-    """The folders that hold a file matching ``pattern``, sorted (local, HDFS or object store)."""
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match ``pattern``, sorted (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(pattern)
     found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
-    return sorted(status.getPath().getParent().toString() for status in found or [])
+    return sorted(status.getPath().toString() for status in found or [])
+
+
+def parents_of(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that hold a file matching ``pattern``, sorted."""
+    return [file.rpartition("/")[0] for file in matching_files(spark, pattern)]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make an empty folder, and those above it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)

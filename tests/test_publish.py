@@ -11,6 +11,7 @@ from helpers import assert_same_rows
 from pyspark.sql import functions as F
 
 from eduweave.plans import batch, jobs, publish
+from eduweave.session import path_exists, scratch_folder
 from eduweave.sources.tables import SurveyTables
 
 
@@ -87,3 +88,22 @@ def test_history_upsert_is_idempotent(spark):
     got = {(r["survey_id"], r["group"]): r["estimate"] for r in once.collect()}
     assert got == {("A", "total"): 0.25, ("B", "sex"): None}
     assert once.filter(F.col("estimate").isNull()).count() == 1
+
+
+def test_one_write_serves_any_number_of_surveys(spark):
+    context, jobs = spark.sparkContext, {}
+    for n in (3, 30):
+        out = scratch_folder(spark, "partitions")
+        names = [f"X/{i}: 50%" for i in range(n)]
+        rows = spark.createDataFrame([(name, i) for i, name in enumerate(names[1:])], "survey_id string, x int")
+        context.setJobGroup(f"write-{n}", "")
+        publish.write_partitioned(rows, names, out)
+        publish.write_partitioned(rows, names, out)
+        jobs[n] = len(context.statusTracker().getJobIdsForGroup(f"write-{n}"))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert all(path_exists(spark, publish.partition(out, name)) for name in names)
+        # A survey that loses its rows is emptied; one that isn't written keeps its own.
+        publish.write_partitioned(rows.filter("x > 1"), names[1:2], out)
+        left = {row["survey_id"] for row in spark.read.schema("survey_id string, x int").parquet(out).collect()}
+        assert left == set(names[2:])
+    assert jobs[3] == jobs[30]
