@@ -69,7 +69,8 @@ def neighbour_graph(spark: SparkSession, nodes: DataFrame, neighbours: int = NEI
     links = None
     for seed in range(GROUPINGS):
         dealt = nodes.mapInPandas(_sided(_matrix(ends["vector"]), seed), "id long, vector array<double>, sides long")
-        dealt = dealt.repartitionByRange(tasks, "sides", "id").sortWithinPartitions("sides", "id")
+        # Neighbouring ranges go to one task, so that groups are large however finely the rows are dealt.
+        dealt = dealt.repartitionByRange(tasks, "sides", "id").sortWithinPartitions("sides", "id").coalesce(tasks)
         found = dealt.mapInPandas(_within(neighbours, group_nodes), "a long, b long, distance double")
         links = found if links is None else links.unionByName(found)
     links = links.groupBy("a", "b").agg(F.min("distance").alias("distance"))
