@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eduweave import __version__
 from eduweave.functions.numeric import as_integer, as_number
-from eduweave.operators import audit, calibration, catalog, disclosure, imputation, precision, quality, reports
+from eduweave.operators import audit, calibration, catalog, disclosure, imputation, mapping, precision, quality, reports
 from eduweave.operators.change import change_decomposition
 from eduweave.operators.harmonize import (
     CANONICAL_COLUMNS,
@@ -131,6 +131,24 @@ def variable_map(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.variable_map(catalog.valid_catalog(_tables(spark, folder).catalog))
 
 
+def suggest_variable_map(spark: SparkSession, folder: str) -> DataFrame:
+    """The settings that each text-layout survey would have been given as a new one, learned from other countries.
+
+    Also writes the suggestions as draft control-file lines. Only concepts that the
+    survey has are returned, so that the suggestions can be held against its real settings.
+    """
+    tables = _tables(spark, folder)
+    surveys = stored(spark, catalog.valid_catalog(tables.catalog).where("layout = 'text'"), "surveys")
+    variables = [name for name in tables.roster.columns if name not in ("resp_id", "source_file", "received_at")]
+    mapped = stored(spark, catalog.variable_map(surveys).where(
+        F.lower(F.btrim("variable")).isin([name.lower() for name in variables])), "variable-map")
+    found = mapping.suggested_variables(spark, tables.roster, surveys, mapped, variables)
+    found = stored(spark, found.join(mapped.select("survey_id", "concept"), ["survey_id", "concept"], "left_semi"),
+                   "suggestions")
+    mapping.draft_lines(found, surveys).write.csv(scratch_folder(spark, "draft-control-file"), header=True)
+    return found
+
+
 # Sources -----------------------------------------------------------------
 
 def load_survey(spark: SparkSession, folder: str) -> DataFrame:
