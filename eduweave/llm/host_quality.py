@@ -70,19 +70,22 @@ def with_measures(docs: DataFrame, text: str = "text", host: str = "source",
 def host_rates(measured: DataFrame) -> DataFrame:
     """Failures of each host and its rate under the empirical beta prior.
 
-    The prior's mean is the failure rate of all documents, and its weight comes
-    from how far the hosts' own rates scatter around it. Hosts that all fail
-    alike give a heavy prior. Documents without a host are left out.
+    The prior's mean is the failure rate of all documents. Its weight comes from how far the
+    hosts' own rates scatter around it, less the scatter that chance alone gives to hosts with
+    few documents. Hosts that differ no more than by chance give a heavy prior. Documents
+    without a host are left out.
     """
     hosts = measured.where(F.col("host").isNotNull()).groupBy("host").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("base_failed").cast("long")).alias("failed"))
-    rate = F.col("failed") / F.col("n")
-    total = hosts.agg(F.sum("n").alias("n"), F.sum("failed").alias("failed"),
-                      F.sum(F.col("n") * rate * rate).alias("squares")).first()
+    size, rate = F.col("n").cast("double"), F.col("failed") / F.col("n")
+    total = hosts.agg(F.sum("n").alias("n"), F.sum("failed").alias("failed"), F.count("*").alias("hosts"),
+                      F.sum(size * rate * rate).alias("squares"), F.sum(size * size).alias("sizes")).first()
     n = total["n"] or 1
     mean = (total["failed"] or 0) / n
-    scatter = max((total["squares"] or 0) / n - mean * mean, 1e-6)
-    weight = max(mean * (1 - mean) / scatter - 1, 1.0)
+    chance = mean * (1 - mean)
+    scatter = (total["squares"] or 0) - n * mean * mean - chance * (total["hosts"] - 1)
+    between = max(scatter / max(n - (total["sizes"] or 0) / n - (total["hosts"] - 1), 1.0), 1e-6)
+    weight = max(chance / between - 1, 1.0)
     return hosts.withColumn("rate", (F.col("failed") + mean * weight) / (F.col("n") + weight))
 
 

@@ -3,9 +3,10 @@
 Each language has an interpolated Kneser-Ney model of character trigrams,
 counted over all its training texts. The trigrams' probabilities lie in arrays
 sorted by hash, one column for each language. A text goes to the language with
-the lowest cross-entropy per character. A calibration on labelled texts turns
-the entropies into a confidence, and rejects texts that are less likely under
-their best model than nearly all texts it was made from.
+the lowest cross-entropy per character. A calibration turns the entropies into a
+confidence, and rejects texts that are less likely under their best model than
+nearly all labelled texts of its language. It uses models made without a tenth of
+the labelled texts, and judges by that tenth: texts that a model has seen look too likely.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ UNDETERMINED = "und"
 MAX_GRAMS = 500_000
 CALIBRATION_TEXTS = 4000
 REJECTED_SHARE = 0.001
+#: One labelled text in so many is kept from the models that the calibration uses.
+UNSEEN = 10
+#: How sharply entropies tell languages apart if there is no text to calibrate on.
+SHARPNESS = 10.0
 CHUNK = 1 << 19
 BITS = 21
 LOW = np.int64((1 << BITS) - 1)
@@ -126,23 +131,26 @@ def _discount(counts: np.ndarray) -> float:
 
 
 def gram_counts(texts: DataFrame, max_grams: int = MAX_GRAMS) -> DataFrame:
-    """(lang, gram, n) over all ``texts`` (lang, text); of each language the most frequent ``max_grams``."""
+    """(lang, gram, n, seen) over all ``texts`` (lang, text, unseen); of each language the most frequent ``max_grams``.
+
+    ``n`` counts a trigram in all texts, ``seen`` in those that aren't ``unseen``.
+    """
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for language, group in batch.groupby("lang"):
+            for (language, unseen), group in batch.groupby(["lang", "unseen"]):
                 waiting, size = [], 0
                 for text in [*group["text"], None]:
                     if text is None or size > CHUNK:
                         if waiting:
                             grams, n = np.unique(np.concatenate(waiting), return_counts=True)
-                            yield pd.DataFrame({"lang": language, "gram": grams, "n": n})
+                            yield pd.DataFrame({"lang": language, "gram": grams, "n": n, "seen": 0 if unseen else n})
                         waiting, size = [], 0
                     for at in range(0, len(text or ""), CHUNK):
                         waiting.append(trigrams(text[at:at + CHUNK]))
                         size += len(waiting[-1])
 
-    counts = texts.select("lang", "text").mapInPandas(counted, "lang string, gram long, n long")
-    counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = texts.select("lang", "unseen", "text").mapInPandas(counted, "lang string, gram long, n long, seen long")
+    counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= max_grams).drop("rank")
 
@@ -153,16 +161,24 @@ def _confidence(entropies: np.ndarray, sharpness: float) -> np.ndarray:
     return weights / weights.sum(-1, keepdims=True)
 
 
-def calibrated(models: Models, labelled: pd.DataFrame) -> tuple[float, np.ndarray]:
-    """How sharply entropies tell languages apart, and each language's highest plausible entropy."""
+def calibrated(counts: pd.DataFrame, labelled: pd.DataFrame) -> tuple[float, dict[str, float]]:
+    """How sharply entropies tell languages apart, and each language's highest plausible entropy.
+
+    ``labelled`` texts are judged by models of the ``seen`` counts, which they aren't part of.
+    A language without such texts has no highest entropy.
+    """
+    seen = counts[counts["seen"] > 0]
+    labelled = labelled[labelled["lang"].isin(seen["lang"].unique())]
+    if not len(labelled):
+        return SHARPNESS, {}
+    models = Models(seen.assign(n=seen["seen"]))
     entropies = np.stack([models.entropies(text) for text in labelled["text"]])
     truth = np.searchsorted(models.languages, labelled["lang"])
     steps = np.geomspace(1, 1000, 40)
     likely = [np.log(_confidence(entropies, step)[np.arange(len(truth)), truth] + 1e-9).mean() for step in steps]
     own = entropies[np.arange(len(truth)), truth]
-    limits = [np.quantile(own[truth == i], 1 - REJECTED_SHARE) if (truth == i).any() else np.inf
-              for i in range(len(models.languages))]
-    return float(steps[int(np.argmax(likely))]), np.array(limits)
+    limits = {models.languages[i]: float(np.quantile(own[truth == i], 1 - REJECTED_SHARE)) for i in np.unique(truth)}
+    return float(steps[int(np.argmax(likely))]), limits
 
 
 def identified(spark: SparkSession, docs: DataFrame, training: Column, text: str = "text", lang: str = "lang",
@@ -171,7 +187,7 @@ def identified(spark: SparkSession, docs: DataFrame, training: Column, text: str
     """Every document with ``lang_pred``, ``score`` from 0 to 1 and ``plausible``.
 
     Learns from the rows for which ``training`` holds and ``lang`` isn't null:
-    the models from all of them, the calibration from at most
+    the models from all of them, the calibration from a tenth, at most
     ``calibration_texts``, chosen by a hash of the text. ``lang_pred`` is a
     learned language; it is ``und``, with score 0, for null texts, texts without
     a letter, and if there is nothing to learn from. ``plausible`` is false for
@@ -179,15 +195,17 @@ def identified(spark: SparkSession, docs: DataFrame, training: Column, text: str
     """
     known = docs.where(training & F.col(lang).isNotNull()).select(
         F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).where(F.col("text").rlike(r"\p{L}"))
+    known = known.withColumn("unseen", F.pmod(F.xxhash64(F.lit("unseen"), "text"), F.lit(UNSEEN)) == 0)
     counts = stored(spark, gram_counts(known, max_grams), "grams").toPandas()
     if len(counts):
         models = Models(counts)
         # Only hashes are ordered; the texts are fetched once the last hash of the sample is known.
-        short = known.where(F.octet_length("text") <= CHUNK).withColumn("order", F.xxhash64("text"))
+        short = known.where(F.col("unseen") & (F.octet_length("text") <= CHUNK)).withColumn("order", F.xxhash64("text"))
         last = short.select("order").distinct().orderBy("order").limit(calibration_texts).agg(F.max("order")).first()[0]
         sample = short.where(F.col("order") <= F.lit(last)).limit(calibration_texts).toPandas()
-        sample = sample[sample["lang"].isin(models.languages)]
-        shared = spark.sparkContext.broadcast((models, *calibrated(models, sample)))
+        sharpness, limits = calibrated(counts, sample)
+        limits = np.array([limits.get(language, np.inf) for language in models.languages])
+        shared = spark.sparkContext.broadcast((models, sharpness, limits))
 
     @F.pandas_udf("lang_pred string, score double, plausible boolean")
     def judged(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

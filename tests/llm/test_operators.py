@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pandas as pd
 import pytest
 
 from eduweave.llm import (
@@ -42,6 +43,25 @@ def test_quality_rules(spark, docs, nothing):
     assert host_quality.judged(spark, nothing).count() == 0
 
 
+def test_hosts_are_rejected_only_on_enough_evidence(spark):
+    # Made up: 30 good hosts, one that fails throughout, and one with a single document, which fails.
+    rows = [(sentence(100 * host + i, 20), f"good{host}") for host in range(30) for i in range(20)]
+    rows += [("too short", "bad")] * 38 + [(sentence(i, 20), "bad") for i in (7001, 7002)] + [("too short", "small")]
+    found = host_quality.judged(spark, spark.createDataFrame(rows, "text string, source string")).collect()
+    assert {row["source"] for row in found if not row["base_failed"] and not row["kept"]} == {"bad"}
+    rates = {row["source"]: row["host_rate"] for row in found}
+    assert rates["bad"] > 0.8 and rates["good0"] < 0.05
+
+
+def test_chance_alone_leaves_hosts_alike(spark):
+    # Hosts of four documents, each of which fails with the same chance.
+    rng = random.Random(9)
+    rows = [(f"h{i // 4}", rng.random() < 0.3) for i in range(4000)]
+    rates = [row["rate"] for row in host_quality.host_rates(
+        spark.createDataFrame(rows, "host string, base_failed boolean")).collect()]
+    assert len(rates) == 1000 and max(rates) < 0.4 and min(rates) > 0.2
+
+
 def test_repeated_passages_and_strings(spark, docs, nothing):
     rows = {(row["doc_id"], row["n_removed"], row["n_words"]) for row in passages.without_repeats(spark, docs).collect()}
     assert rows == {(1, 60, 120), (2, 60, 110), (3, 80, 80), (4, 80, 80), (5, 0, 0), (6, 0, 0), (7, 0, 0), (8, 0, 12),
@@ -122,3 +142,13 @@ def test_languages(spark):
     assert all(found[i]["lang_pred"] == lang for i, _, lang in rows[:80])
     assert [found[i]["lang_pred"] for i in (100, 101, 102)] == ["und", "und", "x"]
     assert language.identified(spark, table.limit(0), table["doc_id"] > 0).count() == 0
+    # One text alone leaves nothing to calibrate on.
+    assert language.identified(spark, table.where("doc_id = 1"), table["doc_id"] > 0).first()["lang_pred"] == "y"
+
+
+def test_calibration_judges_by_texts_that_its_models_have_not_seen():
+    counts = pd.DataFrame({"lang": "x", "gram": language.trigrams("abc abd"), "n": 5, "seen": 0})
+    assert language.calibrated(counts, pd.DataFrame({"lang": ["x"], "text": ["abc"]})) == (language.SHARPNESS, {})
+    counts["seen"] = 4
+    _, limits = language.calibrated(counts, pd.DataFrame({"lang": ["x", "z"], "text": ["zzz", "abc"]}))
+    assert limits == {"x": pytest.approx(language.Models(counts.assign(n=4)).entropies("zzz")[0])}
