@@ -58,21 +58,30 @@ def neighbour_graph(spark: SparkSession, nodes: DataFrame, neighbours: int = NEI
                     group_nodes: int = GROUP_NODES) -> DataFrame:
     """Links (a, b, distance) from each node (id, vector) to about its nearest others.
 
-    The first links come from groups of up to twice ``group_nodes`` nodes. Joins go on until one
-    changes no more than the share ``settled`` of the links.
+    The first links come from groups of about ``group_nodes`` nodes, however the rows are
+    partitioned. Joins go on until one changes no more than the share ``settled`` of the links.
     """
     count = nodes.count()
     if not count:
         return spark.createDataFrame([], "a long, b long, distance double")
     ends = nodes.orderBy(F.xxhash64(F.lit(1), "id"), "id").limit(16 * PLANES).toPandas()
-    tasks = min(-(-count // group_nodes), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    links = None
-    for seed in range(GROUPINGS):
-        dealt = nodes.mapInPandas(_sided(_matrix(ends["vector"]), seed), "id long, vector array<double>, sides long")
-        # Neighbouring ranges go to one task, so that groups are large however finely the rows are dealt.
-        dealt = dealt.repartitionByRange(tasks, "sides", "id").sortWithinPartitions("sides", "id").coalesce(tasks)
-        found = dealt.mapInPandas(_within(neighbours, group_nodes), "a long, b long, distance double")
-        links = found if links is None else links.unionByName(found)
+    places, parts = _places(_matrix(ends["vector"])), -(-count // group_nodes)
+    columns = [f"place{i}" for i in range(GROUPINGS)]
+
+    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame(places(batch), columns=columns)
+
+    found = nodes.mapInPandas(placed, ", ".join(f"{name} double" for name in columns))
+    edges = found.approxQuantile(columns, [i / parts for i in range(1, parts)], 0.05 / parts) if parts > 1 else None
+
+    def grouped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i, place in enumerate(places(batch).T):
+                yield batch.assign(grouping=i, part=np.searchsorted(edges[i], place) if edges else 0)
+
+    groups = nodes.mapInPandas(grouped, "id long, vector array<double>, grouping int, part int")
+    links = groups.groupBy("grouping", "part").applyInPandas(_within(neighbours), "a long, b long, distance double")
     links = links.groupBy("a", "b").agg(F.min("distance").alias("distance"))
     links = stored(spark, _nearest(links, neighbours), "graph")
     met = links.select("a", "b", F.lit(False).alias("now")).limit(0)
@@ -104,45 +113,40 @@ def neighbour_graph(spark: SparkSession, nodes: DataFrame, neighbours: int = NEI
     return links
 
 
-def _sided(ends: np.ndarray, seed: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Adds ``sides``: on which side of planes, each midway between two of ``ends``, a node lies."""
-    one, other = ends[np.random.default_rng(seed).integers(0, len(ends), (2, PLANES))]
+def _places(ends: np.ndarray) -> Callable[[pd.DataFrame], np.ndarray]:
+    """Places nodes on a line for each grouping, so that near ones are often near there.
+
+    The whole part of a place tells on which sides of some planes a node lies, each midway between
+    two of ``ends``. The fraction spreads nodes that lie on the same sides.
+    """
+    one, other = ends[np.random.default_rng(0).integers(0, len(ends), (2, GROUPINGS * PLANES))]
     normals = one - other
     offsets = (normals * (one + other) / 2).sum(1)
 
-    def sided(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(sides=(_matrix(batch["vector"]) @ normals.T > offsets) @ (1 << np.arange(PLANES)[::-1])
-                               if len(batch) else 0)
-
-    return sided
+    def places(nodes: pd.DataFrame) -> np.ndarray:
+        if not len(nodes):
+            return np.zeros((0, GROUPINGS))
+        sides = (_matrix(nodes["vector"]) @ normals.T > offsets).reshape(len(nodes), GROUPINGS, PLANES)
+        spread = nodes["id"].to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)
+        return sides @ (1 << np.arange(PLANES)[::-1]) + spread[:, None] / (1 << 20)
 
+    return places
 
-def _within(neighbours: int, group_nodes: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The nearest others of each node within groups of consecutive nodes."""
-    def within(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
-        for batch in batches:
-            rest = batch if rest is None else pd.concat([rest, batch])
-            while len(rest) >= 2 * group_nodes:
-                yield from compared(rest.iloc[:group_nodes])
-                rest = rest.iloc[group_nodes:]
-        if rest is not None:
-            half = len(rest) if len(rest) <= group_nodes else len(rest) // 2
-            yield from compared(rest.iloc[:half])
-            yield from compared(rest.iloc[half:])
 
-    def compared(group: pd.DataFrame) -> Iterator[pd.DataFrame]:
+def _within(neighbours: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The nearest others of each node of a group."""
+    def within(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("id")
         ids, vectors = group["id"].to_numpy(), _matrix(group["vector"])
-        count = min(neighbours, len(ids) - 1)
+        count, found = min(neighbours, len(ids) - 1), [pd.DataFrame({"a": ids[:0], "b": ids[:0], "distance": 0.0})]
         for at in range(0, len(ids) if count > 0 else 0, BLOCK):
             near = _distances(vectors[at:at + BLOCK], vectors)
             near[np.arange(len(near)), at + np.arange(len(near))] = np.inf
             edge = np.partition(near, count - 1, axis=1)[:, count - 1:count]
             below, tied = near < edge, near == edge
             x, y = np.nonzero(below | tied & (tied.cumsum(1) <= count - below.sum(1, keepdims=True)))
-            yield pd.DataFrame({"a": ids[at + x], "b": ids[y], "distance": near[x, y]})
+            found.append(pd.DataFrame({"a": ids[at + x], "b": ids[y], "distance": near[x, y]}))
+        return pd.concat(found)
 
     return within
 

@@ -22,6 +22,25 @@ def test_joins_go_on_until_the_lists_settle(spark):
     assert len(found & true) / len(true) > 0.95
 
 
+def test_starting_groups_are_as_large_with_any_partitioning(spark, monkeypatch):
+    # A third of all vectors lie on the same sides of nearly all planes.
+    vectors = np.random.default_rng(4).normal(size=(1200, 6))
+    vectors[:400] = vectors[0] + vectors[:400] / 1e6
+    sizes = spark.sparkContext.accumulator(0)
+    within = neighbours._within
+
+    def counted(count):
+        def found(group):
+            assert 150 < len(group) < 250
+            sizes.add(len(group))
+            return within(count)(group)
+        return found
+
+    monkeypatch.setattr(neighbours, "_within", counted)
+    neighbours.neighbour_graph(spark, table(spark, vectors).repartition(40), neighbours=5, settled=1, group_nodes=200)
+    assert sizes.value == neighbours.GROUPINGS * 1200
+
+
 def test_search_reaches_clusters_without_an_entry(spark):
     rng = np.random.default_rng(2)
     vectors = np.repeat(rng.normal(0, 100, (12, 5)), 40, axis=0) + rng.normal(size=(480, 5))
