@@ -16,12 +16,12 @@ from eduweave.operators.catalog import indicator_specs
 from eduweave.operators.indicators import (
     CELL_COLUMNS,
     DEFAULT_DIMENSIONS,
-    cell_estimates,
     group_label,
     publishable,
     published_cells,
     spec_outcomes,
 )
+from eduweave.operators.sizing import dealt
 from eduweave.session import stored
 
 Z_95 = 1.959963984540054
@@ -186,49 +186,56 @@ def design_standard_errors(canonical: DataFrame, valid: DataFrame,
     are (sum(w*y) - R*sum(w)) / sum(w) over the PSU's usable rows, and the
     variance sums, over strata, n_h/(n_h - 1) times the squared deviations of
     the PSU totals from their stratum mean (PSUs taken with replacement;
-    a stratum with one PSU adds nothing). Only per-(cell, stratum, PSU) sums
-    travel through the shuffles.
+    a stratum with one PSU adds nothing).
+
+    A PSU's persons meet in one task. It sums them up by cell and passes on only how
+    the sums scatter within each stratum, from which the variance follows for any R.
     """
-    specs = indicator_specs(valid)
-    design = canonical.withColumn("_strata_k", F.coalesce(F.col("_strata"), F.lit("")))\
-        .withColumn("_psu_k", F.coalesce(F.col("_psu"), F.col("person_key").cast("string")))
-    keys = ["survey_id", "_strata_k", "_psu_k", "_age", "_attending", "_highest_grade", "_literate"]
-    keys += sorted(set(dimensions.values()))
-    w = F.col("_weight")
-    profiles = (design.filter(w.isNotNull()).groupBy(*keys)
-                .agg(F.count("*").alias("_n"), F.sum(F.when(w > 0, w)).alias("_sw")))
-    profiles = stored(canonical.sparkSession, profiles, "design-profiles")
-    published = publishable(cell_estimates(profiles, specs, dimensions))
-    joined = spec_outcomes(profiles, specs)
+    spark, w = canonical.sparkSession, F.col("_weight")
+    unit = ["survey_id", "_strata_k", "_psu_k"]
+    design = canonical.filter(w.isNotNull()).withColumns({
+        "_strata_k": F.coalesce(F.col("_strata"), F.lit("")),
+        "_psu_k": F.coalesce(F.col("_psu"), F.col("person_key").cast("string")),
+        "_sw": F.when(w > 0, w).otherwise(0.0)})
+    persons = dealt(design.select(*unit, "_age", "_attending", "_highest_grade", "_literate",
+                                  *sorted(set(dimensions.values())), "_sw"), *unit)
     cells = [F.struct(F.lit("total").alias("group"), F.lit("total").alias("group_value"))]
     cells += [F.struct(F.lit(g).alias("group"), group_label(g, F.col(c)).alias("group_value"))
               for g, c in dimensions.items()]
     cell_key = ["survey_id", "indicator", "level", "group", "group_value"]
-    psu = (joined.select("survey_id", "indicator", "level", "_strata_k", "_psu_k", "_sw", "_y",
-                         F.inline(F.array(*cells)))
+    has = F.coalesce(F.col("_y") == 1, F.lit(False))
+    psu = (spec_outcomes(persons, indicator_specs(valid))
+           .select("indicator", "level", *unit, "_sw", "_y", F.inline(F.array(*cells)))
            .filter(F.col("group_value").isNotNull())
            .groupBy(*cell_key, "_strata_k", "_psu_k")
-           .agg(F.sum(F.coalesce("_sw", F.lit(0.0))).alias("_psu_w"),
-                F.sum(F.when(F.col("_y") == 1, F.coalesce("_sw", F.lit(0.0))).otherwise(0.0)).alias("_psu_wy")))
-    ratio = (psu.groupBy(*cell_key).agg(F.sum("_psu_w").alias("_cell_w"), F.sum("_psu_wy").alias("_cell_wy"))
-             .filter(F.col("_cell_w") > 0).withColumn("_ratio", F.col("_cell_wy") / F.col("_cell_w")))
-    zed = (psu.join(ratio, cell_key)
-           .withColumn("_z", (F.col("_psu_wy") - F.col("_ratio") * F.col("_psu_w")) / F.col("_cell_w")))
+           .agg(F.count("*").alias("_n"), F.sum(F.when(has, F.col("_sw")).otherwise(0.0)).alias("_with"),
+                F.sum(F.when(has, 0.0).otherwise(F.col("_sw"))).alias("_without")))
+    strata = stored(spark, psu.groupBy(*cell_key, "_strata_k").agg(
+        F.sum("_n").alias("_n"), F.count("*").alias("_present"), F.sum("_with").alias("_with"), F.sum("_without").alias("_without"),
+        F.regr_sxx("_without", "_with").alias("_s11"), F.regr_sxy("_without", "_with").alias("_s12"),
+        F.regr_syy("_without", "_with").alias("_s22")), "design-strata")
+    total = F.col("_with") + F.col("_without")
+    whole = (strata.groupBy(*cell_key)
+             .agg(F.sum("_n").alias("n_unweighted"), F.sum("_with").alias("_with"), F.sum("_without").alias("_without"))
+             .filter(total > 0)
+             .select(*cell_key, "n_unweighted", total.alias("_cell_w"), (F.col("_with") / total).alias("_ratio"),
+                     (F.col("_without") / total).alias("_rest")))
     # PSUs of the design without members in a cell count as zeros.
-    design_psus = (profiles.select("survey_id", "_strata_k", "_psu_k").distinct()
+    design_psus = (design.select(*unit).distinct()
                    .groupBy("survey_id", "_strata_k").agg(F.count("*").alias("_nh")))
-    strata = (zed.groupBy(*cell_key, "_strata_k")
-              .agg(F.count("*").alias("_present"), F.sum("_z").alias("_sz"), F.sum(F.col("_z") ** 2).alias("_szz"))
-              .join(design_psus, ["survey_id", "_strata_k"]))
-    contrib = F.when(F.col("_nh") > 1, F.col("_nh") / (F.col("_nh") - 1)
-                     * (F.col("_szz") - F.col("_sz") ** 2 / F.col("_nh"))).otherwise(F.lit(0.0))
-    var = (strata.groupBy(*cell_key)
+    r, q = F.col("_ratio"), F.col("_rest")
+    scatter = q * q * F.col("_s11") - 2 * r * q * F.col("_s12") + r * r * F.col("_s22")
+    sum_z = q * F.col("_with") - r * F.col("_without")
+    squares = scatter + sum_z ** 2 * (1 / F.col("_present") - 1 / F.col("_nh"))
+    contrib = F.when(F.col("_nh") > 1, F.col("_nh") / (F.col("_nh") - 1) * squares / F.col("_cell_w") ** 2).otherwise(0.0)
+    var = (strata.join(whole.drop("n_unweighted"), cell_key).join(design_psus, ["survey_id", "_strata_k"])
+           .groupBy(*cell_key, "_ratio")
            .agg(F.sum(contrib).alias("_var"), F.count("*").alias("n_strata"),
                 F.sum("_present").alias("n_psu")))
     se = F.sqrt(F.greatest(F.col("_var"), F.lit(0.0)))
-    out = published.join(var.join(ratio.select(*cell_key, "_ratio"), cell_key), cell_key)
+    published = publishable(whole.withColumnRenamed("_ratio", "estimate"))
+    out = published.join(var, cell_key)
     return out.select(*CELL_COLUMNS, F.col("n_strata").cast("long"), F.col("n_psu").cast("long"),
                       se.alias("std_error"),
                       (F.col("_ratio") - F.lit(z) * se).alias("ci_low"),
                       (F.col("_ratio") + F.lit(z) * se).alias("ci_high"))
-
