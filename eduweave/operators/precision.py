@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from eduweave.operators.catalog import indicator_specs
 from eduweave.operators.indicators import MIN_CELL, MIN_UNIVERSE, spec_outcomes
+from eduweave.operators.sizing import dealt
+from eduweave.session import stored
 
 LEVEL = ["survey_id", "indicator", "level"]
 PERSON = ["survey_id", "_age", "_attending", "_highest_grade", "_literate"]
 Z_95 = 1.96
+#: Parts in which the persons without a PSU are summed.
+SHARES = 64
 #: Kinds of equity gaps: the groups compared, as conditions on a person.
 GAPS = {"wealth": ("_wealth = 1", "_wealth = 5"), "urban": ("_urban = 0", "_urban = 1")}
 AREA_SCHEMA = ("survey_id string, indicator string, level string, stratum string, direct double, estimate double, "
@@ -89,20 +93,24 @@ def equity_gap_errors(canonical: DataFrame, valid: DataFrame, z: float = Z_95) -
         return F.coalesce(F.concat(F.lit("="), F.col(column)), F.lit(""))
 
     w = F.col("_weight")
-    profiles = canonical.filter(w.isNotNull()).groupBy(
-        *PERSON, "_wealth", "_urban", named("_strata").alias("stratum"), named("_psu").alias("psu")).agg(
-        F.count("*").alias("_n"), F.coalesce(F.sum(F.when(w > 0, w)), F.lit(0.0)).alias("_sw"),
-        F.count_if(w > 0).alias("_used"))
-    rows = spec_outcomes(profiles, indicator_specs(valid))
+    # A PSU's persons meet in one task, which sums them up there. Those without a PSU can be a whole survey, so they are spread.
+    persons = canonical.filter(w.isNotNull()).select(
+        *PERSON, "_wealth", "_urban", named("_strata").alias("stratum"), named("_psu").alias("psu"),
+        F.when(F.col("_psu").isNull(), F.pmod(F.xxhash64("person_key"), F.lit(SHARES))).alias("share"),
+        F.lit(1).alias("_n"), F.when(w > 0, w).otherwise(0.0).alias("_sw"), (w > 0).cast("int").alias("_used"))
+    rows = spec_outcomes(dealt(persons, "survey_id", "stratum", "psu", "share"), indicator_specs(valid))
     kinds = F.array(*(F.struct(F.lit(kind).alias("kind"), F.coalesce(F.expr(one), F.lit(False)).alias("in1"),
                                F.coalesce(F.expr(other), F.lit(False)).alias("in2")) for kind, (one, other) in GAPS.items()))
-    rows = rows.select(*LEVEL, "stratum", "psu", "_n", "_sw", "_used", "_y", F.inline(kinds))
+    rows = rows.select(*LEVEL, "stratum", "psu", "share", "_n", "_sw", "_used", "_y", F.inline(kinds))
     # For each side: weight, weight of those with the outcome, rows with a positive weight, all rows.
     measures = {f"{name}{side}": F.sum(F.when(F.col(f"in{side}"), value).otherwise(0)) for side in (1, 2) for name, value in {
         "w": F.col("_sw"), "wy": F.col("_sw") * F.col("_y"), "used": F.col("_used"), "n": F.col("_n")}.items()}
     level, names = [*LEVEL, "kind"], list(measures)
-    psus = rows.groupBy(*level, "stratum", "psu").agg(*(value.alias(name) for name, value in measures.items()),
-                                                      F.sum("_n").alias("n"))
+    sums = stored(canonical.sparkSession, rows.groupBy(*level, "stratum", "psu", "share").agg(
+        *(value.alias(name) for name, value in measures.items()), F.sum("_n").alias("n")), "gap-units")
+    spread = sums.filter("share IS NOT NULL").groupBy(*level, "stratum", "psu").agg(
+        *(F.sum(name).alias(name) for name in [*names, "n"]))
+    psus = sums.filter("share IS NULL").drop("share").unionByName(spread)
     strata = psus.groupBy(*level, "stratum").agg(*(F.sum(name).alias(f"s_{name}") for name in names),
                                                  F.sum("n").alias("s_n"), F.count("*").alias("h"))
     whole = strata.groupBy(*level).agg(*(F.sum(f"s_{name}").alias(f"t_{name}") for name in names), F.sum("s_n").alias("t_n"))
