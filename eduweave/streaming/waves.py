@@ -66,7 +66,9 @@ def start_wave_monitor(coded: DataFrame, text: DataFrame, out_dir: str, checkpoi
         replace(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), arrivals, "source_file", "batch_id")
         stored = session.read.schema(ARRIVAL_SCHEMA).parquet(arrivals)
         touched = stored.filter(F.col("batch_id") == batch_id).select("source_file").distinct()
-        replace(delivery_waves(stored.join(touched, "source_file", "left_semi"), quiet_days), waves, "source_file")
+        # One row per source: broadcast, so that no source's records are sent to one task.
+        touched = stored.join(F.broadcast(touched), "source_file", "left_semi")
+        replace(delivery_waves(touched, quiet_days), waves, "source_file")
 
     writer = stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint_dir)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
