@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,6 +57,14 @@ class _BatchWriter:
         return states.filter(F.col("batch_id") == latest).select("survey_id", "_zero_one")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # The coding and the rows are both taken from the batch, which is harmonized only once.
+        batch = batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            self._add(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.withColumnRenamed("_sex", "_sex_code")
         seen = (rows.groupBy("survey_id")

@@ -8,7 +8,9 @@ from datetime import datetime, timedelta
 import builders
 from pyspark.sql import functions as F
 
+from eduweave.operators.harmonize import canonical_rows
 from eduweave.session import scratch_folder
+from eduweave.streaming.ingest import _BatchWriter, read_canonical
 from eduweave.streaming.waves import read_waves, start_wave_monitor
 
 
@@ -45,3 +47,18 @@ def test_waves_after_stops_and_out_of_order(spark):
                                                       "n_persons long")
     wanted = wanted.withColumns({name: F.unix_micros(name) for name in ("first_at", "last_at")})
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, wanted.collect()))
+
+
+def test_a_batch_is_harmonized_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    tables = builders.tables(spark, [builders.TEXT_SURVEY], [{"age": 7, "sex": i % 2, "attend": 1, "wgt": 1} for i in range(50)])
+    rows, out = canonical_rows(tables), scratch_folder(spark, "ingested")
+    _BatchWriter(out)(rows.mapInArrow(counted, rows.schema), 0)
+    assert read.value == 50
+    assert {row["_sex"] for row in read_canonical(spark, out).collect()} == {1, 2}
