@@ -149,6 +149,12 @@ def piece_spans(n_ids: int, capacity: int) -> list[tuple[int, int]]:
     return list(zip(edges, edges[1:], strict=False))
 
 
+def cut_pieces(ids: np.ndarray, capacity: int, with_ids: bool) -> list[tuple[int, int, int, int, np.ndarray | None]]:
+    """The pieces of a document's ids: number, start, length, CRC-32 of the ids and, if asked for, the ids."""
+    return [(piece, a, b - a, zlib.crc32(ids[a:b].astype("<u4").tobytes()), ids[a:b] if with_ids else None)
+            for piece, (a, b) in enumerate(piece_spans(len(ids), capacity))]
+
+
 def text_batches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """A batch of documents in parts with about ``BATCH_BYTES`` bytes of text, or one longer document."""
     sizes = np.cumsum([0 if text is None else len(text) for text in batch["text"].cast(pa.binary()).to_pylist()])
@@ -182,17 +188,15 @@ def listed_ids(df: DataFrame, file: str) -> DataFrame:
 
 def token_pieces(batch: pa.RecordBatch, encoding: tiktoken.Encoding, capacity: int, with_ids: bool) -> pa.RecordBatch:
     """The pieces of the documents in ``batch`` (row, text), each beside its document's ``row``."""
-    ids = [np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), np.uint32(END_OF_DOCUMENT)).astype("<u4")
+    ids = [np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), np.uint32(END_OF_DOCUMENT))
            for text in batch["text"].to_pylist()]
-    rows = [(i, piece, a, b - a, zlib.crc32(own[a:b].tobytes())) for i, own in enumerate(ids)
-            for piece, (a, b) in enumerate(piece_spans(len(own), capacity))]
-    at, piece, start, length, crc32 = (np.array(column, np.int64) for column in zip(*rows, strict=True))
-    columns = {"row": batch["row"].take(pa.array(at)), "piece": pa.array(piece, pa.int32()), "start": start,
-               "length": length, "ids_crc32": crc32}
+    rows = [(i, *piece) for i, own in enumerate(ids) for piece in cut_pieces(own, capacity, with_ids)]
+    at, piece, start, length, crc32, cut = zip(*rows, strict=True)
+    columns = {"row": batch["row"].take(pa.array(at)), "piece": pa.array(piece, pa.int32()), "start": np.array(start, np.int64),
+               "length": np.array(length, np.int64), "ids_crc32": np.array(crc32, np.int64)}
     if with_ids:
         kind = id_type(encoding)
-        columns["ids"] = pa.array([ids[i][a:a + n].astype(kind).tobytes() for i, a, n in zip(at, start, length, strict=True)],
-                                  pa.binary())
+        columns["ids"] = pa.array([own.astype(kind).tobytes() for own in cut], pa.binary())
     return pa.RecordBatch.from_pydict(columns)
 
 
