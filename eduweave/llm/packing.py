@@ -200,6 +200,15 @@ def token_pieces(batch: pa.RecordBatch, encoding: tiktoken.Encoding, capacity: i
     return pa.RecordBatch.from_pydict(columns)
 
 
+def numbered(lengths: list[int], seen: list[int]) -> list[int]:
+    """For each piece, how many of its length came before it; ``seen`` counts them by length."""
+    found = []
+    for length in lengths:
+        found.append(seen[length])
+        seen[length] += 1
+    return found
+
+
 def packed_sequences(spark: SparkSession, docs: DataFrame, tokenizer: str, text: str = "text",
                      keep: list[str] | None = None, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """The documents' token pieces with their places in sequences of at most ``capacity`` tokens.
@@ -214,29 +223,30 @@ def packed_sequences(spark: SparkSession, docs: DataFrame, tokenizer: str, text:
         shared = spark.sparkContext.broadcast(file.read())
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(shared.value)
+        encoding, seen = byte_level_encoding(shared.value), [0] * (capacity + 1)
         for batch in batches:
             for part in text_batches(batch):
-                yield token_pieces(part, encoding, capacity, with_ids)
+                found = token_pieces(part, encoding, capacity, with_ids)
+                yield found.append_column("nth", pa.array(numbered(found["length"].to_pylist(), seen), pa.int64()))
 
     df = packed(docs, keep, text=F.col(text))
-    found = StructType.fromDDL(PIECE + ", ids binary" * with_ids)
+    found = StructType.fromDDL(PIECE + ", ids binary" * with_ids + ", nth long")
     df = df.mapInArrow(pieces, StructType([df.schema["row"], *found]))
-    df = df.select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at"))
-    df = stored(spark, df, "token-pieces")
+    df = stored(spark, df.withColumn("part", F.spark_partition_id()), "token-pieces")
 
     # The rank of a piece among those of its length: its rank in its part, after all earlier parts.
     parts = stored(spark, df.groupBy("length", "part").agg(F.count("*").alias("n")), "lengths")
     counts = {row["length"]: row["n"] for row in parts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     before = F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")
     df = df.join(parts.select("length", "part", before.alias("before")), ["length", "part"])
-    row_number = F.row_number().over(Window.partitionBy("length", "part").orderBy("at"))
-    df = df.withColumn("rank", F.col("before") + row_number - 1).drop("part", "at", "before")
+    df = df.withColumn("rank", F.col("before") + F.col("nth"))
 
-    plan = spark.createDataFrame(best_fit_plan(counts, capacity), (
-        "length long, first_rank long, n long, first long, per long, base long"))
+    # From an Arrow table, since executors start Python processes to read a list.
+    plan = pa.Table.from_pylist([place._asdict() for place in best_fit_plan(counts, capacity)],
+                                pa.schema([(name, pa.int64()) for name in Placement._fields]))
+    plan = spark.createDataFrame(plan).toDF("length", "first_rank", "n", "first", "per", "base")
     step = F.col("rank") - F.col("first_rank")
-    df = df.join(plan, "length").where((step >= 0) & (step < F.col("n")))
+    df = df.join(F.broadcast(plan), "length").where((step >= 0) & (step < F.col("n")))
     df = df.withColumns({"sequence_id": F.col("first") + F.floor(step / F.col("per")),
                          "offset": F.col("base") + step % F.col("per") * F.col("length")})
     df = unpacked(df, "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *["ids"] * with_ids)

@@ -21,6 +21,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,9 +98,9 @@ def close_pairs(spark: SparkSession, prints: DataFrame, max_bits: int = MAX_BITS
         wider = {mask: bit_masks(mask, max_bits) for mask in level}
         level = {mask for masks in wider.values() for mask in masks}
         last = max(64 - bin(mask).count("1") for mask in level) <= 8
-        steps = spark.createDataFrame(
-            [(signed(mask), [signed(m) for m in masks]) for mask, masks in wider.items()],
-            "agreed long, masks array<long>")
+        # From an Arrow table, since executors start Python processes to read a list.
+        steps = spark.createDataFrame(pa.table({
+            "agreed": [signed(mask) for mask in wider], "masks": [[signed(m) for m in masks] for masks in wider.values()]}))
         keyed = left.join(F.broadcast(steps), "agreed").select("fingerprint", F.explode("masks").alias("agreed"))
         keyed = keyed.distinct().withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("agreed")))
         sizes = keyed.groupBy("agreed", "bits").agg(F.count("*").alias("n")).where("n > 1")

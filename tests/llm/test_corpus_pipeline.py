@@ -56,6 +56,18 @@ def test_all_stages_keep_the_callers_columns(spark, tmp_path):
     assert set(found) == set(left)
 
 
+def test_strings_are_cut_in_one_pass_and_leave_whole_characters(spark, capsys):
+    # Made-up texts: the shared string ends within a character, whose first byte "é" and "è" have in common.
+    shared = "".join(random.Random(3).choices("abcdefgh", k=500))
+    texts = [f"1{shared}é one", f"2{shared}è two", "größer", shared, None, ""]
+    docs = spark.createDataFrame([(i, text, 0) for i, text in enumerate(texts)], "doc_id long, text string, n_chars int")
+    df = corpus_pipeline.cut_repeated_strings(spark, docs, "")
+    capsys.readouterr()
+    df.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert {tuple(row) for row in df.collect()} == {(0, "1 one", 5), (1, "2 two", 5), (2, "größer", 6)}
+
+
 def test_no_documents(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{tmp_path}/documents.parquet")

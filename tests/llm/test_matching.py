@@ -93,6 +93,11 @@ def test_tokens_equal_the_tokenizer_file_and_pieces_join(capacity=8):
         assert all(piece[2] == capacity for piece in pieces[1:])
 
 
+def test_pieces_are_numbered_by_length_across_batches():
+    seen = [0] * 6
+    assert packing.numbered([3, 5, 3], seen) == [0, 0, 1] and packing.numbered([5, 3, 1], seen) == [1, 2, 0]
+
+
 def test_zip_members_are_found_with_64_bit_fields():
     file = io.BytesIO()
     with zipfile.ZipFile(file, "w", zipfile.ZIP_STORED) as package:
